@@ -73,10 +73,11 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 def stable_key(*cols: Column | str) -> Column:
     """Deterministic surrogate key (hex MD5) over the given columns.
 
-    NULLs and separators are encoded so that distinct inputs give distinct text.
-    Reruns over the same input give the same keys.
+    Parts are joined with a control character and NULLs get their own marker, so
+    distinct inputs give distinct text. Reruns over the same input give the same
+    keys. Pass timestamps as epoch numbers so the text does not depend on a zone.
     """
-    parts = [F.coalesce(col_(c).cast("string"), F.lit("\u0000")) for c in cols]
+    parts = [F.coalesce(col_(c).cast("string"), F.lit("\u0002")) for c in cols]
     return F.md5(F.concat_ws("\u0001", *parts))
 
 

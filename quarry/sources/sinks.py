@@ -57,3 +57,42 @@ def save_files(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as files under ``path`` (replacing them) and read them back."""
     df.write.mode("overwrite").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
+
+
+def current_version(spark: SparkSession, layer: str, name: str) -> str | None:
+    """Version id that ``layer.name`` currently points to, or None if never published."""
+    pointer = f"{warehouse_root(spark)}/{layer}/{name}__versions/_CURRENT"
+    try:
+        row = spark.read.text(pointer).first()
+    except Exception as exc:  # the pointer does not exist yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return row["value"] if row else None
+
+
+def read_version(spark: SparkSession, layer: str, name: str, version: str) -> DataFrame:
+    return spark.read.parquet(f"{warehouse_root(spark)}/{layer}/{name}__versions/v={version}")
+
+
+def publish_version(df: DataFrame, layer: str, name: str, version: str) -> DataFrame:
+    """Write ``df`` to a new versioned location, then switch ``layer.name`` to it.
+
+    Readers of the previous version are never disturbed: the new data is fully
+    written before the pointer file and the catalog table move. Publishing the
+    version that is already current does nothing.
+    """
+    spark = df.sparkSession
+    ensure_layer(spark, layer)
+    base = f"{warehouse_root(spark)}/{layer}/{name}__versions"
+    if current_version(spark, layer, name) == version:
+        return read_version(spark, layer, name, version)
+    location = f"{base}/v={version}"
+    df.write.mode("overwrite").parquet(location)
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{base}/_CURRENT"
+    )
+    full_name = f"`{layer}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+    spark.catalog.createTable(full_name, path=location, source="parquet")
+    return spark.read.parquet(location)
