@@ -123,48 +123,53 @@ def dim_customer_scd2(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def scd2_apply(dim: DataFrame, load: DataFrame) -> DataFrame:
-    """Apply one customer load (rows sharing one ``loaded_at``) to a Type 2 dimension.
-
-    * changed customers: the active version is expired at the load time and a
-      new active version opens;
-    * new customers: a first version opens;
-    * unchanged or absent customers: nothing happens.
-
-    A change is applied only when the load is later than the active version's
-    ``valid_from``, so replaying a load (or an older one) changes nothing.
-    Untouched versions keep their keys; the result is a whole new dimension,
-    which the caller writes to a new location.
+def scd2_apply(dim: DataFrame, loads: DataFrame) -> DataFrame:
+    """Apply one or more customer loads to a Type 2 dimension, in ``loaded_at`` order.
+
+    Per customer, the active version is the starting state; each later load
+    opens a new version when its tracked attributes differ (null-safely) from
+    the version open at that time, and that version closes when the next one
+    opens. New customers get a first version; absent customers keep theirs.
+
+    Loads not later than a customer's active ``valid_from`` are ignored, so
+    replaying a load (or an older one) changes nothing. Untouched versions keep
+    their keys. The window per customer spans its active version plus the
+    loads in this batch, so its size is bounded by the batch's load count.
+    The result is a whole new dimension, which the caller writes to a new
+    location.
     """
-    rep = first_per_key(load.where(F.col("customer_id").isNotNull()), ["customer_id"], TRACKED)
+    rep = representative_rows(loads)
     active = dim.where(F.col("is_active")).select(
-        "customer_id",
-        *[F.col(c).alias(f"cur_{c}") for c in TRACKED],
-        F.col("valid_from").alias("cur_from"),
-        F.col("customer_key").alias("cur_key"),
+        "customer_id", F.col("valid_from").alias("_cur_from"), F.col("customer_key").alias("_cur_key")
     )
-    matched = rep.join(active, "customer_id", "left")
-    is_new = F.col("cur_key").isNull()
-    is_change = (
-        F.col("cur_key").isNotNull()
-        & (F.col("loaded_at") > F.col("cur_from"))
-        & ~_attrs_equal("", "cur_")
+    fresh = rep.join(active, "customer_id", "left").where(
+        F.col("_cur_from").isNull() | (F.col("loaded_at") > F.col("_cur_from"))
+    ).select("customer_id", "loaded_at", *TRACKED, F.lit(False).alias("_seed"))
+    seeds = dim.where(F.col("is_active")).select(
+        "customer_id", F.col("valid_from").alias("loaded_at"), *TRACKED, F.lit(True).alias("_seed")
     )
-    opened = matched.where(is_new | is_change)
-    expired = opened.where(~is_new).select(
-        F.col("cur_key").alias("customer_key"), F.col("loaded_at").alias("_expire_at")
+    by_time = Window.partitionBy("customer_id").orderBy("loaded_at")
+    walked = seeds.unionByName(fresh).select(
+        "*", *[F.lag(c).over(by_time).alias(f"prev_{c}") for c in TRACKED],
+        F.row_number().over(by_time).alias("_k"),
     )
-    kept = dim.join(expired, "customer_key", "left").select(
-        "customer_key", "customer_id", *TRACKED, "valid_from",
-        F.coalesce("_expire_at", "valid_to").alias("valid_to"),
-        (F.col("is_active") & F.col("_expire_at").isNull()).alias("is_active"),
-    )
-    new_versions = opened.select(
+    starts = walked.where(F.col("_seed") | (F.col("_k") == 1) | ~_attrs_equal("", "prev_"))
+    nxt = F.lead("loaded_at").over(by_time)
+    chained = starts.select("*", nxt.alias("_next"))
+    new_versions = chained.where(~F.col("_seed")).select(
         customer_key(F.col("customer_id"), F.col("loaded_at")).alias("customer_key"),
         "customer_id", *TRACKED,
         F.col("loaded_at").alias("valid_from"),
-        F.lit(OPEN_END).cast("timestamp").alias("valid_to"),
-        F.lit(True).alias("is_active"),
+        F.coalesce(F.col("_next"), F.lit(OPEN_END).cast("timestamp")).alias("valid_to"),
+        F.col("_next").isNull().alias("is_active"),
+    )
+    expired = chained.where(F.col("_seed") & F.col("_next").isNotNull()).select(
+        "customer_id", F.col("loaded_at").alias("valid_from"), F.col("_next").alias("_expire_at")
+    )
+    kept = dim.join(expired, ["customer_id", "valid_from"], "left").select(
+        "customer_key", "customer_id", *TRACKED, "valid_from",
+        F.coalesce("_expire_at", "valid_to").alias("valid_to"),
+        (F.col("is_active") & F.col("_expire_at").isNull()).alias("is_active"),
     )
     return kept.unionByName(new_versions).select(*CUSTOMER_COLUMNS)
 

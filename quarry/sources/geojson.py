@@ -20,7 +20,11 @@ FEATURE_COLLECTION = (
 
 
 def feature_rows(spark: SparkSession, folder: str, glob: str = "*.geojson") -> DataFrame:
-    """Raw features: (file_path, feature_idx, name, geom_type, coordinates) plus partition columns."""
+    """Raw features: (file_path, feature_idx, name, geom_type, coordinates) plus partition columns.
+
+    ``feature_idx`` is the position in the file's ``features`` array; ``null``
+    entries are skipped without renumbering the others.
+    """
     raw = (
         spark.read.schema(FEATURE_COLLECTION)
         .option("multiLine", "true")
@@ -33,7 +37,7 @@ def feature_rows(spark: SparkSession, folder: str, glob: str = "*.geojson") -> D
         F.col("_metadata.file_path").alias("file_path"),
         *extra,
         F.posexplode("features").alias("feature_idx", "f"),
-    )
+    ).where(F.col("f").isNotNull())
     return exploded.select(
         "file_path",
         *extra,
