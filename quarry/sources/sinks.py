@@ -59,16 +59,43 @@ def save_files(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Write a one-line file by writing a sibling temp file and renaming it over the target."""
+    fs, jpath = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(jpath):
+        fs.delete(jpath, False)
+    fs.rename(tmp, jpath)
+
+
 def current_version(spark: SparkSession, layer: str, name: str) -> str | None:
     """Version id that ``layer.name`` currently points to, or None if never published."""
-    pointer = f"{warehouse_root(spark)}/{layer}/{name}__versions/_CURRENT"
-    try:
-        row = spark.read.text(pointer).first()
-    except Exception as exc:  # the pointer does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row["value"] if row else None
+    return _read_text(spark, f"{warehouse_root(spark)}/{layer}/{name}__versions/_CURRENT")
 
 
 def read_version(spark: SparkSession, layer: str, name: str, version: str) -> DataFrame:
@@ -79,8 +106,9 @@ def publish_version(df: DataFrame, layer: str, name: str, version: str) -> DataF
     """Write ``df`` to a new versioned location, then switch ``layer.name`` to it.
 
     Readers of the previous version are never disturbed: the new data is fully
-    written before the pointer file and the catalog table move. Publishing the
-    version that is already current does nothing.
+    written before the pointer file moves (temp file + rename) and the catalog
+    table is re-pointed. Publishing the version that is already current does
+    nothing.
     """
     spark = df.sparkSession
     ensure_layer(spark, layer)
@@ -89,9 +117,7 @@ def publish_version(df: DataFrame, layer: str, name: str, version: str) -> DataF
         return read_version(spark, layer, name, version)
     location = f"{base}/v={version}"
     df.write.mode("overwrite").parquet(location)
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{base}/_CURRENT"
-    )
+    _write_text_atomically(spark, f"{base}/_CURRENT", version)
     full_name = f"`{layer}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {full_name}")
     spark.catalog.createTable(full_name, path=location, source="parquet")
