@@ -72,11 +72,13 @@ def user_spend(
         _spend("cancelled").alias("cancelled"),
         F.sum("qty").alias("qty"),
     )
+    micros = F.unix_micros("order_date")
     if first_order == FIRST_WITH_ITEMS:
-        # NULL order time sorts before every date.
-        first_key = F.struct(F.col("order_date").isNotNull(), F.col("order_date"))
+        # NULL order time sorts before every date. A single BIGINT key keeps the
+        # aggregate hash-based (a struct key would force a sort-based aggregate).
+        first_key = F.coalesce(micros, F.lit(-(2**63)))
     elif first_order == FIRST_OF_ALL:
-        first_key = F.col("order_date")  # min_by skips NULL keys: undated orders never count
+        first_key = micros  # min_by skips NULL keys: undated orders never count
     else:
         raise ValueError(f"unknown first_order rule: {first_order}")
 
