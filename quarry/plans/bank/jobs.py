@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from quarry.plans.bank import quality, warehouse as wh
 from quarry.session import configure
-from quarry.sources.sinks import current_version, ensure_layer, publish_version, read_version, save_table
+from quarry.sources.sinks import (
+    current_version,
+    ensure_layer,
+    publish_version,
+    read_version,
+    save_table,
+    save_table_counted,
+)
 from quarry.sources.tables import read_table
 
 LAYERS = ["raw", "staging", "warehouse", "mart"]
@@ -72,29 +79,26 @@ def fact_monthly_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw -> staging -> dimensions -> fact; each layer is read back from the one written before.
 
-    Returns one row per written table with its row count. Reruns replace every
-    derived table, so counts never grow.
+    Returns one row per written table with its row count (observed while
+    writing). Reruns replace every derived table, so counts never grow.
     """
     configure(spark)
     for layer in LAYERS:
         ensure_layer(spark, layer)
-    stg_c = save_table(wh.stage_customers(_raw(spark, data_dir, "bank_customers")), "staging", "stg_customers")
-    stg_a = save_table(wh.stage_accounts(_raw(spark, data_dir, "bank_accounts")), "staging", "stg_accounts")
-    stg_t = save_table(
-        wh.stage_transactions(_raw(spark, data_dir, "bank_txns")), "staging", "stg_transactions"
-    )
-    d_date = save_table(wh.dim_date(spark), "warehouse", "dim_date")
-    d_acc = save_table(wh.dim_account(stg_a), "warehouse", "dim_account")
-    d_cust = save_table(
-        wh.dim_customer_scd2(_raw(spark, data_dir, "bank_customers")), "warehouse", "dim_customer"
-    )
-    fact = save_table(wh.fact_transactions(stg_t, d_acc, d_cust), "mart", "fact_transactions")
-    written = {
-        "stg_customers": stg_c, "stg_accounts": stg_a, "stg_transactions": stg_t,
-        "dim_date": d_date, "dim_account": d_acc, "dim_customer": d_cust, "fact_transactions": fact,
-    }
-    counts = [(name, df.count()) for name, df in written.items()]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    counts = {}
+    stg_c, counts["stg_customers"] = save_table_counted(
+        wh.stage_customers(_raw(spark, data_dir, "bank_customers")), "staging", "stg_customers")
+    stg_a, counts["stg_accounts"] = save_table_counted(
+        wh.stage_accounts(_raw(spark, data_dir, "bank_accounts")), "staging", "stg_accounts")
+    stg_t, counts["stg_transactions"] = save_table_counted(
+        wh.stage_transactions(_raw(spark, data_dir, "bank_txns")), "staging", "stg_transactions")
+    _, counts["dim_date"] = save_table_counted(wh.dim_date(spark), "warehouse", "dim_date")
+    d_acc, counts["dim_account"] = save_table_counted(wh.dim_account(stg_a), "warehouse", "dim_account")
+    d_cust, counts["dim_customer"] = save_table_counted(
+        wh.dim_customer_scd2(_raw(spark, data_dir, "bank_customers")), "warehouse", "dim_customer")
+    _, counts["fact_transactions"] = save_table_counted(
+        wh.fact_transactions(stg_t, d_acc, d_cust), "mart", "fact_transactions")
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 def _version_id(ts) -> str:

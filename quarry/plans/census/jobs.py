@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.plans.census import workbook as wb
 from quarry.plans.geo.jobs import parsed_features
 from quarry.session import configure, warehouse_root
+from quarry.sources.sinks import save_files_counted
 from quarry.sources.tables import read_table
 
 
@@ -68,18 +69,27 @@ def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the data behind the four dashboard panels and report their row counts.
 
-    Panels go to ``<warehouse>/exports/census_dashboard/<panel>`` as Parquet,
-    replacing earlier output.
+    The per-district inputs (shares, land, reproduction series) are built once
+    and cached for the four writes; they hold one row per district (or per
+    district and year), a small fraction of the cell table. Panels go to
+    ``<warehouse>/exports/census_dashboard/<panel>`` as Parquet, replacing
+    earlier output.
     """
+    cells = _cells(spark, data_dir)
+    features = _features(spark, data_dir)
+    shares = wb.census_shares(cells).cache()
+    land = wb.land_by_district(cells, shares).cache()
+    long = wb.reproduction_long(cells)
     panels = {
-        "share_map": choropleth_table(spark, data_dir).where(F.col("measure") == "cossack_share"),
-        "share_ranking": share_ranking(spark, data_dir),
-        "land_trend": share_land_trend(spark, data_dir),
-        "reproduction": highlight_series(spark, data_dir),
+        "share_map": wb.choropleth_table(shares, land, features).where(F.col("measure") == "cossack_share"),
+        "share_ranking": wb.share_ranking(shares, features),
+        "land_trend": wb.share_land_trend(land),
+        "reproduction": wb.highlight_series(long, wb.top_share_members(shares, k=5)),
     }
     root = f"{warehouse_root(spark)}/exports/census_dashboard"
-    counts = []
-    for panel, df in panels.items():
-        df.write.mode("overwrite").parquet(f"{root}/{panel}")
-        counts.append((panel, spark.read.parquet(f"{root}/{panel}").count()))
+    try:
+        counts = [(panel, save_files_counted(df, f"{root}/{panel}")) for panel, df in panels.items()]
+    finally:
+        land.unpersist()
+        shares.unpersist()
     return spark.createDataFrame(counts, "panel string, rows bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.orders import generate, quality, report
 from quarry.session import configure
-from quarry.sources.sinks import save_table
+from quarry.sources.sinks import save_table, save_table_counted
 from quarry.sources.tables import read_table
 
 
@@ -62,17 +62,16 @@ def order_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, (layout_key, df, check_status) in layouts.items():
         key = quality.TABLE_KEYS[name]
         classified = quality.classify_rows(df, key, check_status)
-        loaded = save_table(
+        _, n_loaded = save_table_counted(
             classified.where(F.col("reject_reason").isNull()).drop("reject_reason"),
             "staging",
             name,
             bucket_by=[layout_key],
             sort_by=[layout_key],
         )
-        rejected = save_table(
+        _, n_rejected = save_table_counted(
             classified.where(F.col("reject_reason").isNotNull()), "raw", f"{name}_quarantine"
         )
-        n_loaded, n_rejected = loaded.count(), rejected.count()
         counts.append((name, n_loaded + n_rejected, n_loaded, n_rejected))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"

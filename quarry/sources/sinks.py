@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import warehouse_root
 
@@ -53,6 +54,53 @@ def save_table(
     return spark.table(full_name)
 
 
+def create_table_if_absent(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Save ``df`` as ``layer.name`` only when that table does not exist yet (create-if-absent)."""
+    spark = df.sparkSession
+    location = ensure_layer(spark, layer)
+    full_name = f"`{layer}`.`{name}`"
+    df.write.mode("ignore").format("parquet").option("path", f"{location}/{name}").saveAsTable(full_name)
+    return spark.table(full_name)
+
+
+def create_typed_table(spark: SparkSession, layer: str, name: str, schema: str) -> DataFrame:
+    """Create an empty Parquet table with a declared schema, if it does not exist."""
+    location = ensure_layer(spark, layer)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS `{layer}`.`{name}` ({schema}) USING parquet "
+        f"LOCATION '{location}/{name}'"
+    )
+    return spark.table(f"`{layer}`.`{name}`")
+
+
+def append_rows(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Append ``df`` to ``layer.name`` matching columns by name (the table must exist)."""
+    spark = df.sparkSession
+    full_name = f"`{layer}`.`{name}`"
+    target = spark.table(full_name)
+    df.select(*target.columns).write.mode("append").insertInto(full_name)
+    spark.catalog.refreshTable(full_name)
+    return spark.table(full_name)
+
+
+def save_table_counted(df: DataFrame, layer: str, name: str, **layout) -> tuple[DataFrame, int]:
+    """``save_table`` that also returns the number of rows written.
+
+    The count is collected as an observed metric of the write job itself, so
+    the written table is not scanned a second time.
+    """
+    observed = Observation(f"rows_{layer}_{name}")
+    table = save_table(df.observe(observed, F.count(F.lit(1)).alias("rows")), layer, name, **layout)
+    return table, int(observed.get["rows"])
+
+
+def save_files_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Write ``df`` as files under ``path`` (replacing them); returns the rows written."""
+    observed = Observation(f"rows_{abs(hash(path))}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
+    return int(observed.get["rows"])
+
+
 def save_files(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as files under ``path`` (replacing them) and read them back."""
     df.write.mode("overwrite").format(fmt).save(path)
