@@ -203,13 +203,14 @@ def daily_revenue_calcs(sessions: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_visitors(hits: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_daily_visitors(hits: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Approximate distinct visitors per UTC day and country (HyperLogLog++).
 
     The sketch is mergeable, so partial sketches are built on the map side and
     only sketches cross the shuffle; memory per group is fixed by
-    ``relative_sd`` however many hits a day holds. Repeated hits do not change
-    a distinct count, so no dedup pass is needed.
+    ``relative_sd`` (2% gives about 3 KB per group and puts a 10% error five
+    standard deviations away) however many hits a day holds. Repeated hits do
+    not change a distinct count, so no dedup pass is needed.
     """
     return hits.groupBy(F.to_date("hit_ts").alias("day"), "country").agg(
         F.approx_count_distinct("visitor_id", relative_sd).alias("approx_visitors")
