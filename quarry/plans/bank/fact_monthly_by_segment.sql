@@ -41,8 +41,8 @@ versions AS (
 ),
 fact AS (
     SELECT t.amount, t.fee_amount, v.segment, v.customer_id AS linked,
-           CASE WHEN CAST(t.txn_timestamp AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
-                THEN CAST(t.txn_timestamp AS DATE) END AS day
+           CASE WHEN CAST(t.txn_timestamp AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+                THEN CAST(t.txn_timestamp AT TIME ZONE 'UTC' AS DATE) END AS day
     FROM stg_t t
     LEFT JOIN stg_a a ON a.account_number = t.account_number
     LEFT JOIN versions v ON v.customer_id = a.customer_id AND v.newest = 1

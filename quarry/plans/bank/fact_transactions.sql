@@ -48,8 +48,8 @@ SELECT CASE WHEN a.account_number IS NOT NULL
        CASE WHEN c.customer_id IS NOT NULL
             THEN md5(concat_ws(chr(1), 'customer', CAST(c.customer_id AS VARCHAR),
                                CAST(epoch_us(c.valid_from) AS VARCHAR))) END AS customer_key,
-       CASE WHEN CAST(t.txn_timestamp AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
-            THEN CAST(strftime(CAST(t.txn_timestamp AS DATE), '%Y%m%d') AS BIGINT) END AS date_key,
+       CASE WHEN CAST(t.txn_timestamp AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+            THEN CAST(strftime(CAST(t.txn_timestamp AT TIME ZONE 'UTC' AS DATE), '%Y%m%d') AS BIGINT) END AS date_key,
        t.transaction_id, t.type, t.status, t.amount, t.fee_amount
 FROM stg_t t
 LEFT JOIN stg_a a ON a.account_number = t.account_number

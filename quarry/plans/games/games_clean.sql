@@ -1,6 +1,6 @@
 -- One row per successfully fetched, named game record.
 SELECT appid AS game_id, name_from_applist,
-       app_details.fetched_at AS fetched_at, app_details.success AS api_success,
+       app_details.fetched_at AT TIME ZONE 'UTC' AS fetched_at, app_details.success AS api_success,
        app_details.data.name AS game_title, app_details.data.type AS app_type,
        app_details.data.is_free AS is_free,
        app_details.data.short_description AS short_description,

@@ -1,5 +1,6 @@
 -- Conversion and revenue per channel and country.
-WITH h AS (SELECT DISTINCT ON (session_id, hit_number) * FROM web_hits),
+WITH h AS (SELECT DISTINCT ON (session_id, hit_number)
+    * REPLACE (hit_ts AT TIME ZONE 'UTC' AS hit_ts, received_at AT TIME ZONE 'UTC' AS received_at) FROM web_hits),
 s AS (
     SELECT session_id, MIN(visitor_id) AS visitor_id, MIN(hit_ts) AS started_at,
            MAX(hit_ts) AS ended_at, COUNT(*) AS hits, MIN(channel) AS channel,
