@@ -29,6 +29,11 @@ def census_share_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return wb.share_labels(wb.census_shares(_cells(spark, data_dir)))
 
 
+def census_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook and population row: district sum against the province column."""
+    return wb.province_total_check(_cells(spark, data_dir))
+
+
 def land_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _cells(spark, data_dir)
     return wb.land_by_district(cells, wb.census_shares(cells))

@@ -100,6 +100,43 @@ def census_shares(cells: DataFrame, names: Mapping[str, str] = DISTRICT_NAMES) -
     )
 
 
+def province_total_check(cells: DataFrame) -> DataFrame:
+    """Cross-footing of the population sheet: district columns against the province column.
+
+    For every row below the two header rows that has a value in a marked
+    column: the sum of its district values ('-' and missing cells count 0),
+    the province value, their difference, and how many district cells could
+    not be read as numbers. ``consistent`` is true when every cell was read
+    and the sums agree.
+    """
+    pop = sheet(cells, POPULATION)
+    marks = pop.where((F.col("row_idx") == 1) & (F.col("value") == SHARE_MARK)).select("path", "col_idx")
+    last = marks.groupBy("path").agg(F.max("col_idx").alias("_last"))
+    marked = marks.join(last, "path").select(
+        "path", "col_idx", (F.col("col_idx") == F.col("_last")).alias("_province")
+    )
+    values = pop.where(F.col("row_idx") >= 2).join(marked, ["path", "col_idx"]).withColumn(
+        "_n", whole_number("value")
+    )
+    per_row = values.groupBy("path", "row_idx").agg(
+        F.coalesce(F.sum(F.when(~F.col("_province"), F.col("_n"))), F.lit(0)).cast("bigint")
+        .alias("district_sum"),
+        F.coalesce(F.max(F.when(F.col("_province"), F.col("_n"))), F.lit(0)).cast("bigint")
+        .alias("province_total"),
+        F.count_if(F.col("_n").isNull()).alias("unreadable_cells"),
+    )
+    labels = pop.where((F.col("col_idx") == 0) & (F.col("row_idx") >= 2)).select(
+        "path", "row_idx", F.col("value").alias("label")
+    )
+    return per_row.join(labels, ["path", "row_idx"], "left").select(
+        "path", "row_idx", "label", "district_sum", "province_total",
+        (F.col("province_total") - F.col("district_sum")).alias("difference"),
+        "unreadable_cells",
+        ((F.col("unreadable_cells") == 0) & (F.col("province_total") == F.col("district_sum")))
+        .alias("consistent"),
+    )
+
+
 def share_labels(shares: DataFrame) -> DataFrame:
     """Chart labels: totals with thousands separators, shares as whole percents (half to even)."""
     pct = F.bround(F.col("cossack_share") * 100.0, 0).cast("bigint")

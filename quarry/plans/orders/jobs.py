@@ -78,6 +78,21 @@ def order_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_order_summary_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole recent-user report over the curated layer.
+
+    Runs the typed load (rows breaking key or status rules are quarantined),
+    then reports from the loaded tables. Users and orders are bucketed by
+    ``user_id`` and lines by ``order_id`` with the same bucket count, so the
+    user filter join and the per-order line aggregation need no shuffle.
+    """
+    order_tables_load(spark, data_dir)
+    users, orders, lines = (
+        spark.table(f"staging.{name}") for name in ("shop_users", "shop_orders", "order_lines")
+    )
+    return report.user_order_summary_full(users, orders, lines)
+
+
 def generate_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate benchmark users, orders and items sized from the shop tables.
 
