@@ -40,6 +40,15 @@ def license_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.license_score_gap(_latest(spark, data_dir))
 
 
+def license_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return market.license_changes(read_table(spark, data_dir, "listing_scrapes"))
+
+
+def price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.price_quartiles(_latest(spark, data_dir))
+
+
 def supply_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     borders = read_table(spark, data_dir, "area_borders").where(F.col("path") == NEIGHBOURHOOD_BORDERS)
     features = borders.select(

@@ -71,6 +71,53 @@ def license_score_gap(latest: DataFrame) -> DataFrame:
     )
 
 
+def license_changes(scrapes: DataFrame) -> DataFrame:
+    """Licensing movement between the first and the latest scrape, per neighbourhood.
+
+    Listings seen in both the earliest and the latest scrape are compared; the
+    neighbourhood is the one of the latest scrape. Each listing reduces to one
+    row first (earliest and latest state as grouped ``min``/``max`` over
+    date-led structs), so the comparison needs no self-join of the scrapes.
+    """
+    dated = scrapes.select(
+        "listing_id",
+        F.struct("scrape_date", "neighbourhood", is_licensed("license").alias("licensed")).alias("s"),
+    )
+    bounds = scrapes.agg(F.min("scrape_date").alias("_first"), F.max("scrape_date").alias("_last"))
+    per_listing = dated.groupBy("listing_id").agg(F.min("s").alias("a"), F.max("s").alias("b"))
+    both = per_listing.join(
+        F.broadcast(bounds),
+        (F.col("a.scrape_date") == F.col("_first")) & (F.col("b.scrape_date") == F.col("_last"))
+        & (F.col("_first") < F.col("_last")),
+    )
+    return both.groupBy(F.col("b.neighbourhood").alias("neighbourhood")).agg(
+        F.count(F.lit(1)).alias("listings_in_both"),
+        F.count_if(~F.col("a.licensed") & F.col("b.licensed")).alias("gained_license"),
+        F.count_if(F.col("a.licensed") & ~F.col("b.licensed")).alias("lost_license"),
+        F.count_if(F.col("a.licensed") & F.col("b.licensed")).alias("kept_license"),
+        F.count_if(~F.col("a.licensed") & ~F.col("b.licensed")).alias("never_licensed"),
+    )
+
+
+def price_quartiles(latest: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate nightly price quartiles per neighbourhood (latest rows, priced listings).
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per group, built
+    partially on the map side, so memory per neighbourhood is bounded by
+    ``accuracy`` (rank error about 1/accuracy) however many listings it has.
+    """
+    price = F.col("price").cast("double")
+    qs = F.percentile_approx(price, [0.25, 0.5, 0.75], accuracy)
+    return latest.groupBy("neighbourhood").agg(
+        F.count("price").alias("priced_listings"), qs.alias("_q"), F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+    ).select(
+        "neighbourhood", "priced_listings",
+        F.col("_q")[0].alias("p25_price"), F.col("_q")[1].alias("median_price"),
+        F.col("_q")[2].alias("p75_price"), "min_price", "max_price",
+    )
+
+
 def first_feature_per_name(features: DataFrame) -> DataFrame:
     """The first boundary feature (by feature_idx) of each name."""
     return first_per_key(features.select("name", "feature_idx", "geometry"), ["name"], ["feature_idx"])

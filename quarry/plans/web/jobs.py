@@ -28,6 +28,10 @@ def funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.funnel(_sessions(spark, data_dir))
 
 
+def funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.funnel_by_channel(_sessions(spark, data_dir))
+
+
 def traffic_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.traffic_vs_revenue(_sessions(spark, data_dir))
 

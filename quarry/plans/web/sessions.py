@@ -79,6 +79,32 @@ def funnel(sessions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFram
     )
 
 
+def funnel_by_channel(sessions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """The funnel per acquisition channel (NULL channel as its own group).
+
+    One grouped aggregate counts every step per channel; the per-channel counts
+    are then laid out one row per (channel, step).
+    """
+    reached = []
+    cond = F.lit(True)
+    for i in range(1, len(steps) + 1):
+        cond = cond & F.col(f"step_{i}")
+        reached.append(F.count_if(cond).alias(f"n{i}"))
+    counts = sessions.groupBy("channel").agg(*reached)
+    rows = F.array(*[
+        F.struct(
+            F.lit(i).alias("step_no"),
+            F.lit(step).alias("action"),
+            F.col(f"n{i}").cast("bigint").alias("sessions"),
+            (F.col(f"n{i - 1}") if i > 1 else F.lit(None).cast("bigint")).alias("prev"),
+        )
+        for i, step in enumerate(steps, start=1)
+    ])
+    return counts.select("channel", F.inline(rows)).select(
+        "channel", "step_no", "action", "sessions", ratio("sessions", "prev").alias("rate_from_previous")
+    )
+
+
 def traffic_vs_revenue(sessions: DataFrame) -> DataFrame:
     """Per UTC month: sessions, distinct visitors, revenue and revenue per session."""
     month = F.trunc("started_at", "month")

@@ -95,3 +95,28 @@ def test_factor_model_beats_the_mean_on_held_out_tracks(spark):
             "intercept"} <= factors
     slope = [r["effect"] for r in rows if r["factor"] == "artist_popularity"][0]
     assert slope > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_price_quartiles_within_rank_error(spark, scale):
+    from quarry.plans.listings import jobs as listings
+
+    got = {r["neighbourhood"]: r for r in listings.price_quartiles(spark, data_dir(scale)).collect()}
+    exact = duckdb.sql(f"""
+        WITH latest AS (
+            SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY listing_id ORDER BY scrape_date DESC) rn
+                           FROM read_parquet('{data_dir(scale)}/listing_scrapes.parquet')) WHERE rn = 1)
+        SELECT neighbourhood, list_sort(list(CAST(price AS DOUBLE)) FILTER (WHERE price IS NOT NULL))
+        FROM latest GROUP BY neighbourhood""").fetchall()
+    assert len(got) == len(exact)
+    for name, prices in exact:
+        row = got[name]
+        assert row["priced_listings"] == len(prices)
+        if not prices:
+            assert row["median_price"] is None
+            continue
+        for q, col in ((0.25, "p25_price"), (0.5, "median_price"), (0.75, "p75_price")):
+            # the approximate quantile is a value whose rank is within 1/accuracy of q
+            rank = prices.index(row[col])
+            assert abs(rank - q * len(prices)) <= 1 + len(prices) / 10000, (name, q, rank, len(prices))
+        assert row["min_price"] == prices[0] and row["max_price"] == prices[-1]
