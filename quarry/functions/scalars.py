@@ -84,11 +84,11 @@ def stable_key(*cols: Column | str) -> Column:
 def uniform_hash(seed: int, salt: str, id_col: Column | str) -> Column:
     """Deterministic uniform number in [0, 1) from a seed, a salt and a row id.
 
-    Unlike ``rand(seed)`` it does not depend on partitioning: the first eight hex
-    digits of MD5(seed, salt, id) are read as an unsigned 32-bit integer over 2^32.
+    Unlike ``rand(seed)`` it does not depend on partitioning: the low 32 bits of
+    xxHash64(seed, salt, id) are read as an unsigned integer over 2^32.
     """
-    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(salt), col_(id_col).cast("string")))
-    return F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+    h = F.xxhash64(F.lit(seed), F.lit(salt), col_(id_col).cast("bigint"))
+    return F.pmod(h, F.lit(4294967296)).cast("double") / F.lit(4294967296.0)
 
 
 _MONTH_FIRST = r"^[A-Z][a-z]{2} [0-9]{1,2}, [0-9]{4}$"
