@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.scalars import is_licensed, ratio
+from quarry.functions.scalars import is_licensed
 from quarry.operators.keyed import first_per_key
 
 LICENSED_SHARE_THRESHOLD = 0.6
