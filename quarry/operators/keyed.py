@@ -74,3 +74,28 @@ def rows_at_group_min(df: DataFrame, key: str, value: str) -> DataFrame:
     base = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
     mins = base.groupBy(key).agg(F.min(value).alias(value))
     return base.join(mins, on=[key, value], how="left_semi")
+
+
+def attach_per_key(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt_by: Column | None = None,
+    salts: int = 8,
+) -> DataFrame:
+    """Join ``per_key`` (at most one row per key) onto ``rows``, spreading hot keys over tasks.
+
+    A plain join on ``keys`` sends every row of a key to one task. When
+    ``per_key`` is an aggregate of the same key, its output is already
+    partitioned by the key, so adaptive execution cannot split a skewed
+    partition either. Here each row gets a salt in ``[0, salts)`` from
+    ``salt_by`` (default: the input partition id, which also spreads exact
+    copies of one row), ``per_key`` is repeated once per salt value, and the
+    join runs on (keys, salt): a key holding a third of all rows is handled by
+    ``salts`` tasks. The cost is ``salts`` copies of the one-row-per-key side.
+    """
+    salt = F.spark_partition_id() if salt_by is None else salt_by
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(salts)).cast("int"))
+    spread = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(spread, [*keys, "_salt"], how).drop("_salt")

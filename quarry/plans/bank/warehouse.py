@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import date_key, stable_key
-from quarry.operators.keyed import first_per_key
+from quarry.operators.keyed import attach_per_key, first_per_key
 
 OPEN_END = "9999-12-31 23:59:59"
 TRACKED = ["full_name", "city", "segment"]
@@ -196,15 +196,16 @@ def fact_transactions(
     )
     day = F.to_date("txn_timestamp")
     in_range = day.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-    return (
-        staged_txns.join(acc, "account_number", "left")
-        .join(cur, "_acc_cust", "left")
-        .select(
-            "account_key",
-            "customer_key",
-            F.when(in_range, date_key("txn_timestamp")).alias("date_key"),
-            "transaction_id", "type", "status", "amount", "fee_amount",
-        )
+    # Dimension rows are attached with salted joins: one account or customer may own a
+    # large share of all transactions.
+    salt = F.col("transaction_id")
+    with_account = attach_per_key(staged_txns, acc, ["account_number"], salt_by=salt)
+    with_customer = attach_per_key(with_account, cur, ["_acc_cust"], salt_by=salt)
+    return with_customer.select(
+        "account_key",
+        "customer_key",
+        F.when(in_range, date_key("txn_timestamp")).alias("date_key"),
+        "transaction_id", "type", "status", "amount", "fee_amount",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.audit import key_rule_counts, orphans, rules_to_rows
-from quarry.operators.keyed import rows_at_group_min
+from quarry.operators.keyed import attach_per_key, rows_at_group_min
 
 # The status values the order table declares.
 ORDER_STATUSES = ["created", "shipped", "delivered", "cancelled"]
@@ -51,9 +51,9 @@ def order_orphan_audit(users: DataFrame, orders: DataFrame, lines: DataFrame) ->
 def classify_rows(df: DataFrame, key: str, check_status: bool = False) -> DataFrame:
     """Add ``reject_reason``: null_key, duplicate_key, status_domain or NULL (loaded).
 
-    Duplicated keys are found with a grouped count joined back on the key; the
-    count side is one row per key, so adaptive execution can broadcast it or
-    split a skewed partition.
+    Duplicated keys are found with a grouped count (partial aggregation) and
+    attached back with a salted join, so a key repeated in a large share of
+    all rows (even as exact copies) is spread over several tasks.
     """
     dup_keys = (
         df.where(F.col(key).isNotNull())
@@ -62,7 +62,7 @@ def classify_rows(df: DataFrame, key: str, check_status: bool = False) -> DataFr
         .where(F.col("_n") > 1)
         .select(key, F.lit(True).alias("_dup"))
     )
-    flagged = df.join(dup_keys, key, "left")
+    flagged = attach_per_key(df, dup_keys, [key], how="left")
     reason = F.when(F.col(key).isNull(), "null_key").when(F.col("_dup"), "duplicate_key")
     if check_status:
         reason = reason.when(bad_status(), "status_domain")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import ratio
+from quarry.operators.keyed import attach_per_key
 
 # Shopping steps of the funnel, in order.
 FUNNEL_STEPS = ["product_view", "add_to_cart", "checkout", "purchase"]
@@ -195,17 +196,17 @@ def cohort_retention(sessions: DataFrame) -> DataFrame:
 def session_visitor_totals(sessions: DataFrame) -> DataFrame:
     """Each session with its visitor's session count and revenue attached (fixed grain).
 
-    The visitor totals are aggregated first and joined back on visitor_id; the
-    join side is one row per visitor, so adaptive execution can split a skewed
-    visitor's partition on the session side.
+    Visitor totals are aggregated first and joined back with a salted join,
+    so a visitor owning a large share of all sessions (a crawler) is spread
+    over several tasks instead of one.
     """
     totals = sessions.groupBy("visitor_id").agg(
         F.count(F.lit(1)).alias("visitor_sessions"),
         F.sum("revenue").alias("visitor_revenue"),
     )
-    return sessions.select("session_id", "visitor_id", "revenue").join(totals, "visitor_id").select(
-        "session_id", "visitor_id", "revenue", "visitor_sessions", "visitor_revenue"
-    )
+    base = sessions.select("session_id", "visitor_id", "revenue")
+    joined = attach_per_key(base, totals, ["visitor_id"], how="inner", salt_by=F.col("session_id"))
+    return joined.select("session_id", "visitor_id", "revenue", "visitor_sessions", "visitor_revenue")
 
 
 def daily_revenue_calcs(sessions: DataFrame) -> DataFrame:
