@@ -73,7 +73,7 @@ def rows_at_group_min(df: DataFrame, key: str, value: str) -> DataFrame:
     """
     base = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
     mins = base.groupBy(key).agg(F.min(value).alias(value))
-    return base.join(mins, on=[key, value], how="left_semi")
+    return base.join(mins, on=[key, value], how="left_semi").select(*df.columns)
 
 
 def attach_per_key(
