@@ -199,7 +199,14 @@ def reproduction_long(cells: DataFrame, names: Mapping[str, str] = DISTRICT_NAME
     headers = rep.where(F.col("row_idx") == 0).select(
         "path", (F.col("col_idx") + 2).alias("col_idx"), F.col("value").alias("district_ua")
     )
-    grid = data_rows.join(columns, "path")
+    # The grid of (data row, marked column) per workbook is the output itself. It is
+    # joined on (path, salt) with the column list repeated per salt, so one very
+    # large workbook is still built by several tasks.
+    salts = 8
+    grid = data_rows.withColumn("_salt", F.pmod(F.col("row_idx"), F.lit(salts))).join(
+        columns.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))),
+        ["path", "_salt"],
+    ).drop("_salt")
     values = grid.join(headers, ["path", "col_idx"], "left").join(
         rep, ["path", "row_idx", "col_idx"], "left"
     )
