@@ -1,10 +1,11 @@
-"""Keyed row selection that stays safe under heavy key skew.
+"""Keyed row selection and per-key joins that stay safe under heavy key skew.
 
 Picking "one row per key" is written as a grouped ``min`` over a struct whose
 leading fields encode the requested ordering. Unlike ``row_number()`` over a
 window, the aggregate runs partially on the map side: each input partition
 reduces a hot key to one candidate before the shuffle, so a key holding a third
-of all rows never lands whole in one task.
+of all rows never lands whole in one task. Attaching a per-key result back onto
+the rows (``attach_per_key``) uses a salted join for the same reason.
 """
 
 from __future__ import annotations
