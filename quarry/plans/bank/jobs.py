@@ -132,6 +132,11 @@ def scd2_apply_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_version(applied, "warehouse", name, _version_id(latest))
 
 
+def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer load: customers that appeared for the first time or changed, by attribute."""
+    return wh.customer_change_log(wh.dim_customer_scd2(_raw(spark, data_dir, "bank_customers")))
+
+
 def bank_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bank_constraint_audit(
         *[_raw(spark, data_dir, t) for t in ("bank_customers", "bank_accounts", "bank_txns")]

@@ -174,6 +174,31 @@ def scd2_apply(dim: DataFrame, loads: DataFrame) -> DataFrame:
     return kept.unionByName(new_versions).select(*CUSTOMER_COLUMNS)
 
 
+def customer_change_log(dim: DataFrame) -> DataFrame:
+    """Per load time that opened versions: new customers, changed customers and which
+    attributes changed (each compared null-safely with the customer's previous version).
+
+    The window runs per customer over its versions, one per load that changed it.
+    """
+    by_time = Window.partitionBy("customer_id").orderBy("valid_from")
+    prev = dim.select(
+        "customer_id", "valid_from", *TRACKED,
+        *[F.lag(c).over(by_time).alias(f"prev_{c}") for c in TRACKED],
+        (F.row_number().over(by_time) == 1).alias("_first"),
+    )
+
+    def changed(c: str) -> F.Column:
+        return F.count_if(~F.col("_first") & ~F.col(c).eqNullSafe(F.col(f"prev_{c}")))
+
+    return prev.groupBy(F.col("valid_from").alias("loaded_at")).agg(
+        F.count_if("_first").alias("new_customers"),
+        F.count_if(~F.col("_first")).alias("changed_customers"),
+        changed("full_name").alias("name_changes"),
+        changed("city").alias("city_changes"),
+        changed("segment").alias("segment_changes"),
+    )
+
+
 # ---------------------------------------------------------------- facts
 
 def fact_transactions(

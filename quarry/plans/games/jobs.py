@@ -27,6 +27,10 @@ def top_games_by_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.top_games_by_reviews(_crawl(spark, data_dir))
 
 
+def review_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nested.review_activity_by_month(_crawl(spark, data_dir))
+
+
 def games_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.games_by_release_year(_crawl(spark, data_dir))
 

@@ -106,6 +106,28 @@ def top_games_by_reviews(crawl: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("total_reviews"), F.col("game_id").asc_nulls_first()).limit(k)
 
 
+def review_activity_by_month(crawl: DataFrame) -> DataFrame:
+    """Reviews per UTC month of creation: count, positive share and distinct games reviewed.
+
+    The leaf arrays (creation time, vote) are zipped instead of exploding the
+    whole review struct, so the scan reads only those two leaves and the id.
+    """
+    reviews = crawl.select(
+        "appid",
+        F.explode(F.arrays_zip(
+            F.col("review_data.reviews.timestamp_created").alias("created"),
+            F.col("review_data.reviews.voted_up").alias("voted_up"),
+        )).alias("r"),
+    )
+    month = F.trunc(F.timestamp_seconds(F.col("r.created")), "month")
+    return reviews.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("r.voted_up")).alias("positive_reviews"),
+        (F.count_if(F.col("r.voted_up")) / F.count(F.lit(1))).alias("positive_share"),
+        F.count_distinct("appid").alias("games"),
+    )
+
+
 def games_by_release_year(crawl: DataFrame) -> DataFrame:
     """Clean game records per release year; unparseable dates are left out."""
     year = F.year(parse_release_date(F.col("app_details.data.release_date.date")))
