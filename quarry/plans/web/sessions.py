@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import ratio
-from quarry.operators.keyed import attach_per_key
+from quarry.operators import lod
 
 # Shopping steps of the funnel, in order.
 FUNNEL_STEPS = ["product_view", "add_to_cart", "checkout", "purchase"]
@@ -120,8 +120,13 @@ def traffic_vs_revenue(sessions: DataFrame) -> DataFrame:
     )
 
 
-def channel_country_conversion(sessions: DataFrame) -> DataFrame:
-    """Per (channel, country): sessions, converted sessions, conversion rate and revenue."""
+def channel_country_conversion(sessions: DataFrame, exclude_country: str | None = None) -> DataFrame:
+    """Per (channel, country): sessions, converted sessions, conversion rate and revenue.
+
+    ``exclude_country`` leaves one country out (sessions with no country stay).
+    """
+    if exclude_country is not None:
+        sessions = sessions.where(~F.col("country").eqNullSafe(exclude_country))
     return sessions.groupBy("channel", "country").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("converted").alias("converted_sessions"),
@@ -133,18 +138,14 @@ def channel_country_conversion(sessions: DataFrame) -> DataFrame:
 def channel_share_excluding_country(sessions: DataFrame) -> DataFrame:
     """Revenue per (channel, country), the channel's revenue over all countries, and the share.
 
-    The channel total is a level-of-detail aggregate at a coarser grain
-    (channel only): it is computed from the per-(channel, country) totals and
-    joined back null-safely, which keeps NULL channels as their own group.
+    The channel total is a level-of-detail aggregate at the view's grain with
+    the country dimension excluded, attached to each (channel, country) row.
     """
     by_pair = sessions.groupBy("channel", "country").agg(F.sum("revenue").alias("revenue"))
-    by_channel = by_pair.groupBy("channel").agg(F.sum("revenue").alias("channel_revenue"))
-    joined = by_pair.join(
-        by_channel.withColumnRenamed("channel", "_ch"),
-        by_pair["channel"].eqNullSafe(F.col("_ch")),
-        "left",
+    with_channel = lod.exclude(
+        by_pair, ["channel", "country"], ["country"], [F.sum("revenue").alias("channel_revenue")]
     )
-    return joined.select(
+    return with_channel.select(
         "channel", "country", "revenue", "channel_revenue",
         ratio("revenue", "channel_revenue").alias("revenue_share"),
     )
@@ -196,17 +197,18 @@ def cohort_retention(sessions: DataFrame) -> DataFrame:
 def session_visitor_totals(sessions: DataFrame) -> DataFrame:
     """Each session with its visitor's session count and revenue attached (fixed grain).
 
-    Visitor totals are aggregated first and joined back with a salted join,
-    so a visitor owning a large share of all sessions (a crawler) is spread
-    over several tasks instead of one.
+    The visitor grain is computed once and attached with a salted NULL-safe
+    join, so a visitor owning a large share of all sessions (a crawler) is
+    spread over several tasks instead of one.
     """
-    totals = sessions.groupBy("visitor_id").agg(
-        F.count(F.lit(1)).alias("visitor_sessions"),
-        F.sum("revenue").alias("visitor_revenue"),
-    )
     base = sessions.select("session_id", "visitor_id", "revenue")
-    joined = attach_per_key(base, totals, ["visitor_id"], how="inner", salt_by=F.col("session_id"))
-    return joined.select("session_id", "visitor_id", "revenue", "visitor_sessions", "visitor_revenue")
+    totals = lod.fixed(
+        base,
+        ["visitor_id"],
+        [F.count(F.lit(1)).alias("visitor_sessions"), F.sum("revenue").alias("visitor_revenue")],
+        salt_by=F.col("session_id"),
+    )
+    return totals.select("session_id", "visitor_id", "revenue", "visitor_sessions", "visitor_revenue")
 
 
 def daily_revenue_calcs(sessions: DataFrame) -> DataFrame:
@@ -215,18 +217,15 @@ def daily_revenue_calcs(sessions: DataFrame) -> DataFrame:
     The table calculations run over the daily series, one row per calendar
     day, which is bounded by the span of the data rather than its volume.
     """
+    money = "decimal(38,2)"
     daily = sessions.groupBy(F.to_date("started_at").alias("day")).agg(
-        F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(28,2)")).cast("decimal(38,2)").alias("revenue")
-    )
-    ordered = Window.orderBy("day")
-    everything = Window.partitionBy()
-    return daily.select(
-        "day",
-        "revenue",
-        ratio("revenue", F.sum("revenue").over(everything)).alias("pct_of_total"),
-        F.sum("revenue").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .cast("decimal(38,2)").alias("running_total"),
-        (F.col("revenue") - F.lag("revenue").over(ordered)).cast("decimal(38,2)").alias("change_from_prior"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(money).alias("revenue")
+    )
+    calcs = lod.table_calcs(daily, "revenue", ["day"])
+    return calcs.select(
+        "day", "revenue", "pct_of_total",
+        F.col("running_total").cast(money).alias("running_total"),
+        F.col("change_from_prior").cast(money).alias("change_from_prior"),
     )
 
 
