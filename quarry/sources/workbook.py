@@ -15,14 +15,20 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Mapping
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The parser runs on executors: ship this module's code with each task instead of
+# requiring the package to be installed on every worker.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELL_SCHEMA = "path STRING, sheet STRING, row_idx INT, col_idx INT, value STRING"
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
