@@ -11,15 +11,14 @@ from pyspark.sql import SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job relies on.
+    """Apply the one runtime setting results depend on: the session time zone.
 
     All timestamps are interpreted in UTC, so calendar days and months do not
-    depend on the machine the job runs on. Adaptive execution stays on so that
-    joins are re-planned from runtime sizes and skewed partitions are split.
+    depend on the machine the job runs on. Everything else (adaptive execution,
+    skew-join handling, partition sizing) is left to the session; the plans
+    assume Spark's defaults, under which adaptive execution is on.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 
 
