@@ -6,6 +6,8 @@ from __future__ import annotations
 import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.functions.geometry import mercator, parse_geometry, repair
@@ -128,3 +130,20 @@ def test_mercator_origin_and_equator(spark):
     g = df.select(mercator(parse_geometry(F.col("c"), F.lit("Polygon"))).alias("g")).first()["g"]
     assert g[0][0][0][0] == 0.0 and abs(g[0][0][0][1]) < 1e-12
     assert abs(g[0][0][1][0] - 3.141592653589793) < 1e-12
+
+
+POINT = st.tuples(st.integers(0, 3), st.integers(0, 3))
+RING = st.lists(POINT, min_size=0, max_size=7)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(polys=st.lists(st.lists(RING, min_size=1, max_size=3), min_size=1, max_size=3))
+def test_repair_random_shapes_match_brute_force(spark, polys):
+    geometry = [[[[float(x), float(y)] for x, y in ring] for ring in poly] for poly in polys]
+    df = spark.createDataFrame([(json.dumps(geometry),)], "c string")
+    parsed = df.select(parse_geometry(F.col("c"), F.lit("MultiPolygon")).alias("g"))
+    fixed, valid = repair(F.col("g"))
+    row = parsed.select(F.when(valid, fixed).otherwise(F.col("g")).alias("out"), valid.alias("ok")).first()
+    want_g, want_valid = brute_repair(geometry)
+    assert row["ok"] == want_valid
+    assert _as_lists(row["out"]) == want_g
