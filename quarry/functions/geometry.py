@@ -93,24 +93,68 @@ def segments_touch(a: Column, b: Column, c: Column, d: Column) -> Column:
     )
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body`` as a lambda variable.
+
+    Expressions referenced inside a lambda are evaluated again at each use;
+    binding them through a one-element ``transform`` evaluates them once.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def ring_is_simple(ring: Column) -> Column:
     """No two non-adjacent edges of a closed ring touch or cross.
 
     Edge i joins positions i and i+1. Edges i and j are adjacent when
     |i - j| = 1, and the first and last edges are adjacent through the closing
-    position. The test compares every non-adjacent pair of edges of the ring.
+    position. Edges are sorted by the start of their x-range; for each edge a
+    binary search finds the later edges whose x-range starts before its own
+    ends, and only those candidates get the exact touch/cross test (edges that
+    touch always overlap in x). Work is O(n log n) plus the overlapping pairs,
+    instead of testing all n^2 pairs.
     """
     m = F.size(ring) - 1
+    edges = F.transform(
+        F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0))),
+        lambda i: F.struct(
+            F.least(ring[i][0], ring[i + 1][0]).alias("xmin"),
+            F.greatest(ring[i][0], ring[i + 1][0]).alias("xmax"),
+            i.alias("i"),
+        ),
+    )
 
-    def edge_conflicts(i: Column) -> Column:
-        return F.exists(
-            F.sequence(i + 2, m - 1),
-            lambda j: ~((i == 0) & (j == m - 1))
-            & segments_touch(ring[i], ring[i + 1], ring[j], ring[j + 1]),
-        )
-
-    firsts = F.when(m >= 4, F.sequence(F.lit(0), m - 3)).otherwise(F.array().cast("array<int>"))
-    return ~F.exists(firsts, edge_conflicts)
+    def conflicts(e: Column, f: Column) -> Column:
+        i, j = e["i"], f["i"]
+        adjacent = (F.abs(i - j) == 1) | ((F.least(i, j) == 0) & (F.greatest(i, j) == m - 1))
+        return ~adjacent & segments_touch(ring[i], ring[i + 1], ring[j], ring[j + 1])
+
+    def sweep(by_x: Column, starts: Column) -> Column:
+        def candidates_end(p: Column, xmax: Column) -> Column:
+            """First sorted position after p whose x-range starts beyond ``xmax``."""
+            def step(acc: Column, _: Column) -> Column:
+                mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+                go_right = F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))
+                go_left = F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
+                return F.when(acc["lo"] < acc["hi"], F.when(starts[mid] <= xmax, go_right).otherwise(go_left)) \
+                    .otherwise(acc)
+
+            start = F.struct((p + 1).alias("lo"), m.alias("hi"))
+            return F.aggregate(F.sequence(F.lit(1), F.lit(32)), start, step)["lo"]
+
+        def edge_conflicts(p: Column) -> Column:
+            e = by_x[p]
+            end = candidates_end(p, e["xmax"])
+            later = F.slice(by_x, p + 2, F.greatest(end - p - 1, F.lit(0)))
+            return F.exists(later, lambda f: conflicts(e, f))
+
+        positions = F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0)))
+        return ~F.exists(positions, edge_conflicts)
+
+    checked = _let(
+        F.array_sort(edges),
+        lambda by_x: _let(F.transform(by_x, lambda e: e["xmin"]), lambda starts: sweep(by_x, starts)),
+    )
+    return F.when(m < 4, F.lit(True)).otherwise(checked)
 
 
 def repair(geometry: Column) -> tuple[Column, Column]:

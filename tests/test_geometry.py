@@ -147,3 +147,20 @@ def test_repair_random_shapes_match_brute_force(spark, polys):
     want_g, want_valid = brute_repair(geometry)
     assert row["ok"] == want_valid
     assert _as_lists(row["out"]) == want_g
+
+
+def test_large_rings_match_brute_force(spark):
+    import math
+
+    n = 1200
+    circle = [[round(math.cos(2 * math.pi * i / n), 9), round(math.sin(2 * math.pi * i / n), 9)]
+              for i in range(n)]
+    crossing = list(circle)
+    crossing[n // 2] = [1.5, 0.0]  # pulled across the far side: edges now cross
+    cases = [[[circle]], [[crossing]]]
+    df = spark.createDataFrame([(i, json.dumps(g)) for i, g in enumerate(cases)], "i int, c string")
+    fixed, valid = repair(parse_geometry(F.col("c"), F.lit("MultiPolygon")))
+    got = {r["i"]: r["ok"] for r in df.select("i", valid.alias("ok")).collect()}
+    for i, g in enumerate(cases):
+        assert got[i] == brute_repair(g)[1]
+    assert got == {0: True, 1: False}
