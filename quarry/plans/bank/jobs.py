@@ -33,31 +33,37 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest row per customer (smallest by name, city, segment within the load), written to staging."""
     staged = wh.stage_customers(_raw(spark, data_dir, "bank_customers"))
     return save_table(staged, "staging", "stg_customers")
 
 
 def stage_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account, then only 'Active' ones, written to staging."""
     staged = wh.stage_accounts(_raw(spark, data_dir, "bank_accounts"))
     return save_table(staged, "staging", "stg_accounts")
 
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per transaction, then only 'Completed' ones, written to staging."""
     staged = wh.stage_transactions(_raw(spark, data_dir, "bank_txns"))
     return save_table(staged, "staging", "stg_transactions", bucket_by=["account_number"])
 
 
 def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged accounts with a stable surrogate key, written as the account dimension."""
     dim = wh.dim_account(wh.stage_accounts(_raw(spark, data_dir, "bank_accounts")))
     return save_table(dim, "warehouse", "dim_account")
 
 
 def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type 2 customer dimension over all loads, written as the customer dimension."""
     dim = wh.dim_customer_scd2(_raw(spark, data_dir, "bank_customers"))
     return save_table(dim, "warehouse", "dim_customer")
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transactions with account, active-customer and date keys, written as the fact."""
     fact = wh.fact_transactions(
         wh.stage_transactions(_raw(spark, data_dir, "bank_txns")),
         wh.dim_account(wh.stage_accounts(_raw(spark, data_dir, "bank_accounts"))),
@@ -67,6 +73,7 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_monthly_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed transactions, amounts and fees per calendar month and customer segment."""
     customers = wh.dim_customer_scd2(_raw(spark, data_dir, "bank_customers"))
     fact = wh.fact_transactions(
         wh.stage_transactions(_raw(spark, data_dir, "bank_txns")),
@@ -138,12 +145,14 @@ def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, repeated and conflicting keys of the raw bank tables (nine rows)."""
     return quality.bank_constraint_audit(
         *[_raw(spark, data_dir, t) for t in ("bank_customers", "bank_accounts", "bank_txns")]
     )
 
 
 def bank_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw accounts whose customer never appears and transactions whose account never appears."""
     return quality.bank_orphan_audit(
         *[_raw(spark, data_dir, t) for t in ("bank_customers", "bank_accounts", "bank_txns")]
     )

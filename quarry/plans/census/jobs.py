@@ -22,10 +22,12 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook and district: Cossack count, total population and share."""
     return wb.census_shares(_cells(spark, data_dir))
 
 
 def census_share_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart labels: totals with thousands separators and shares as whole percents."""
     return wb.share_labels(wb.census_shares(_cells(spark, data_dir)))
 
 
@@ -35,16 +37,19 @@ def census_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land per head per district, joined to its Cossack share."""
     cells = _cells(spark, data_dir)
     return wb.land_by_district(cells, wb.census_shares(cells))
 
 
 def share_land_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares lines of state and landlord land against Cossack share, per workbook."""
     cells = _cells(spark, data_dir)
     return wb.share_land_trend(wb.land_by_district(cells, wb.census_shares(cells)))
 
 
 def reproduction_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide reproduction sheet as one row per workbook, year and district."""
     return wb.reproduction_long(_cells(spark, data_dir))
 
 
@@ -56,10 +61,12 @@ def highlight_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def share_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts with a border feature, ranked by descending share per workbook."""
     return wb.share_ranking(wb.census_shares(_cells(spark, data_dir)), _features(spark, data_dir))
 
 
 def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map rows per workbook, district with geometry and measure, with 0-1 positions."""
     cells = _cells(spark, data_dir)
     shares = wb.census_shares(cells)
     return wb.choropleth_table(shares, wb.land_by_district(cells, shares), _features(spark, data_dir))

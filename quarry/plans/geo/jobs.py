@@ -19,6 +19,7 @@ def parsed_features(borders: DataFrame) -> DataFrame:
 
 
 def repaired(features: DataFrame) -> DataFrame:
+    """Repaired geometry where the rings are simple, else the parsed one; plus ``valid``."""
     fixed, valid = repair(F.col("geometry"))
     return features.select(
         "path", "feature_idx", "name",
@@ -28,6 +29,7 @@ def repaired(features: DataFrame) -> DataFrame:
 
 
 def projected(features: DataFrame) -> DataFrame:
+    """Every vertex projected to spherical Mercator."""
     return features.select("path", "feature_idx", "name", mercator(F.col("geometry")).alias("geometry"))
 
 
@@ -37,8 +39,10 @@ def _borders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Border features with repaired rings and a validity flag."""
     return repaired(parsed_features(_borders(spark, data_dir)))
 
 
 def project_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Border features projected to spherical Mercator."""
     return projected(parsed_features(_borders(spark, data_dir)))

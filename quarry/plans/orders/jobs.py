@@ -33,15 +33,18 @@ def user_order_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earliest_orders_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's orders placed at its earliest order time, ties kept."""
     configure(spark)
     return quality.earliest_orders_per_user(read_table(spark, data_dir, "shop_orders"))
 
 
 def order_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of NULL-key, duplicate-key and status-domain violations (seven rows)."""
     return quality.order_constraint_audit(*_tables(spark, data_dir))
 
 
 def order_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose user does not exist and lines whose order does not exist."""
     return quality.order_orphan_audit(*_tables(spark, data_dir))
 
 

@@ -25,40 +25,50 @@ def web_sessions_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reaching each shopping step and all earlier ones, with step rates."""
     return web.funnel(_sessions(spark, data_dir))
 
 
 def funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shopping funnel per acquisition channel."""
     return web.funnel_by_channel(_sessions(spark, data_dir))
 
 
 def traffic_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: sessions, distinct visitors, revenue and revenue per session."""
     return web.traffic_vs_revenue(_sessions(spark, data_dir))
 
 
 def channel_country_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate and revenue per channel and country."""
     return web.channel_country_conversion(_sessions(spark, data_dir))
 
 
 def channel_share_excluding_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per channel and country with the channel total and the country's share."""
     return web.channel_share_excluding_country(_sessions(spark, data_dir))
 
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, conversions and revenue of first against later sessions."""
     return web.new_vs_returning(_sessions(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly first-session cohorts and the share active in each later month."""
     return web.cohort_retention(_sessions(spark, data_dir))
 
 
 def session_visitor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session with its visitor's session count and revenue."""
     return web.session_visitor_totals(_sessions(spark, data_dir))
 
 
 def daily_revenue_calcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with percent of total, running total and change from the prior day."""
     return web.daily_revenue_calcs(_sessions(spark, data_dir))
 
 
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct visitors per day and country."""
     return web.approx_daily_visitors(_hits(spark, data_dir))
