@@ -123,8 +123,9 @@ def scd2_apply_load(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir, "bank_customers")
     # The dimension's state belongs to one raw source.
     name = f"dim_customer_incremental_{hashlib.md5(data_dir.encode()).hexdigest()[:10]}"
-    loads = raw.agg(F.max("loaded_at").alias("latest")).first()
-    latest = loads["latest"]
+    latest = raw.agg(F.max("loaded_at").alias("latest")).first()["latest"]
+    if latest is None:  # no loads at all: the dimension is empty
+        return wh.dim_customer_scd2(raw)
     version = current_version(spark, "warehouse", name)
     if version is None:
         before = raw.where(F.col("loaded_at") < F.lit(latest))

@@ -78,3 +78,13 @@ def test_change_to_and_from_null_and_new_key(spark):
     assert sorted(dim) == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 2)]
     assert dim[(1, 1)]["valid_to"] == dt.datetime(2025, 1, 2) and not dim[(1, 1)]["is_active"]
     assert dim[(2, 2)]["is_active"] and dim[(2, 2)]["city"] == "Lviv"
+
+
+def test_apply_job_on_an_empty_table(spark, tmp_path):
+    from quarry.plans.bank import jobs as bank
+
+    folder = tmp_path / "empty"
+    folder.mkdir()
+    spark.createDataFrame([], "customer_id bigint, full_name string, city string, segment string, "
+                              "loaded_at timestamp").write.parquet(str(folder / "bank_customers.parquet"))
+    assert bank.scd2_apply_load(spark, str(folder)).count() == 0
