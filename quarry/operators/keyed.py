@@ -77,6 +77,37 @@ def rows_at_group_min(df: DataFrame, key: str, value: str) -> DataFrame:
     return base.join(mins, on=[key, value], how="left_semi").select(*df.columns)
 
 
+def hot_keys(counts: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
+    """Keys holding more than ``hot_rows`` rows, flagged ``_hot``, marked for broadcast.
+
+    ``counts`` has a row count ``_n`` per key. At most total_rows / hot_rows keys
+    can qualify, which bounds the broadcast: about 10^5 keys for 10^12 rows at
+    the default of 10^7 rows per key.
+    """
+    hot = counts.where(F.col("_n") > hot_rows).select(*keys, F.lit(True).alias("_hot"))
+    return F.broadcast(hot)
+
+
+def salted_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    how: str,
+    salt_by: Column | None,
+    salts: int,
+) -> DataFrame:
+    """Join on (keys, salt), where only rows of ``hot`` keys get a non-zero salt."""
+    salt = F.spark_partition_id() if salt_by is None else salt_by
+    salted = rows.join(hot, list(keys), "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(salt), F.lit(salts)).cast("int")).otherwise(F.lit(0)),
+    ).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    spread = per_key.join(hot, list(keys), "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted.join(spread, [*keys, "_salt"], how).drop("_salt")
+
+
 def attach_per_key(
     rows: DataFrame,
     per_key: DataFrame,
@@ -84,19 +115,19 @@ def attach_per_key(
     how: str = "left",
     salt_by: Column | None = None,
     salts: int = 8,
+    hot_rows: int = 10_000_000,
 ) -> DataFrame:
     """Join ``per_key`` (at most one row per key) onto ``rows``, spreading hot keys over tasks.
 
     A plain join on ``keys`` sends every row of a key to one task. When
     ``per_key`` is an aggregate of the same key, its output is already
     partitioned by the key, so adaptive execution cannot split a skewed
-    partition either. Here each row gets a salt in ``[0, salts)`` from
-    ``salt_by`` (default: the input partition id, which also spreads exact
-    copies of one row), ``per_key`` is repeated once per salt value, and the
-    join runs on (keys, salt): a key holding a third of all rows is handled by
-    ``salts`` tasks. The cost is ``salts`` copies of the one-row-per-key side.
+    partition either. Here the rows are counted per key in the same plan;
+    keys with more than ``hot_rows`` rows are broadcast as a small hot set.
+    Rows of hot keys get a salt in ``[0, salts)`` from ``salt_by`` (default:
+    the input partition id, which also spreads exact copies of one row), and
+    only hot keys are repeated once per salt on the ``per_key`` side; every
+    other key joins one to one. The join runs on (keys, salt).
     """
-    salt = F.spark_partition_id() if salt_by is None else salt_by
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(salts)).cast("int"))
-    spread = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(spread, [*keys, "_salt"], how).drop("_salt")
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return salted_join(rows, per_key, keys, hot_keys(counts, keys, hot_rows), how, salt_by, salts)

@@ -16,8 +16,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.scalars import ratio
+from quarry.operators.keyed import hot_keys, salted_join
+
+
+def _placeholder(dtype: T.DataType) -> Column:
+    """A non-NULL value of ``dtype`` standing in for NULL (the NULL flag keeps them apart)."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, T.NumericType):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.lit("1970-01-01").cast("date")
+    if isinstance(dtype, T.TimestampType | T.TimestampNTZType):
+        return F.lit(0).cast("timestamp").cast(dtype)
+    return F.lit(None).cast(dtype)
 
 
 def fixed(
@@ -26,19 +43,27 @@ def fixed(
     aggs: Sequence[Column],
     salt_by: Column | None = None,
     salts: int = 8,
+    hot_rows: int = 10_000_000,
 ) -> DataFrame:
-    """``df`` with ``aggs`` computed per ``dims`` attached to each row."""
-    totals = df.groupBy(*dims).agg(*aggs)
-    renamed = totals.select(
-        *[F.col(d).alias(f"_lod_{d}") for d in dims], *[c for c in totals.columns if c not in dims]
-    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salt = F.spark_partition_id() if salt_by is None else salt_by
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(salts)).cast("int"))
-    cond = salted["_salt"] == renamed["_salt"]
-    for d in dims:
-        cond = cond & salted[d].eqNullSafe(renamed[f"_lod_{d}"])
-    joined = salted.join(renamed, cond, "left")
-    return joined.drop(renamed["_salt"]).drop("_salt", *[f"_lod_{d}" for d in dims])
+    """``df`` with ``aggs`` computed per ``dims`` attached to each row (NULL-safe keys).
+
+    Groups with more than ``hot_rows`` rows are spread over ``salts`` tasks
+    when attaching (see ``quarry.operators.keyed.attach_per_key``); the row
+    count per group comes from the same aggregate, so hot groups cost no
+    extra pass.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    # NULL-safe grouping keys: the value with NULL replaced by a typed placeholder, plus a flag.
+    filled = df.select(
+        *df.columns,
+        *[F.coalesce(F.col(d), _placeholder(types[d])).alias(f"_k_{d}") for d in dims],
+        *[F.col(d).isNull().alias(f"_null_{d}") for d in dims],
+    )
+    keys = [f"_k_{d}" for d in dims] + [f"_null_{d}" for d in dims]
+    totals = filled.groupBy(*keys).agg(*aggs, F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys(totals, keys, hot_rows)
+    joined = salted_join(filled, totals.drop("_n"), keys, hot, "left", salt_by, salts)
+    return joined.drop(*keys)
 
 
 def exclude(

@@ -87,3 +87,29 @@ def test_first_per_key_with_a_hot_key(spark):
         if k not in want or cand < want[k]:
             want[k] = cand
     assert got == {k: (n, -g) for k, (n, g) in want.items()}
+
+
+def test_hot_keys_take_the_salted_path(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import lod
+    from quarry.operators.keyed import attach_per_key
+
+    # Made-up rows: key 1 holds a third of them, key NULL a few.
+    rows = spark.createDataFrame(
+        [(1 if i % 3 == 0 else (None if i % 97 == 0 else i), i) for i in range(6000)], "k bigint, v bigint"
+    )
+    per_key = rows.groupBy("k").agg(F.sum("v").alias("total"))
+    got = attach_per_key(rows, per_key, ["k"], salt_by=F.col("v"), hot_rows=100)
+    want = {}
+    for r in rows.collect():
+        want.setdefault(r["k"], 0)
+        want[r["k"]] += r["v"]
+    out = got.collect()
+    assert len(out) == 6000
+    assert all(r["total"] == (want[r["k"]] if r["k"] is not None else None) for r in out)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+    fixed = lod.fixed(rows, ["k"], [F.sum("v").alias("total")], salt_by=F.col("v"), hot_rows=100).collect()
+    assert len(fixed) == 6000 and all(r["total"] == want[r["k"]] for r in fixed)
