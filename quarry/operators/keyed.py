@@ -115,6 +115,7 @@ def attach_per_key(
     how: str = "left",
     salt_by: Column | None = None,
     salts: int = 8,
+    counts: DataFrame | None = None,
     hot_rows: int = 10_000_000,
 ) -> DataFrame:
     """Join ``per_key`` (at most one row per key) onto ``rows``, spreading hot keys over tasks.
@@ -122,12 +123,20 @@ def attach_per_key(
     A plain join on ``keys`` sends every row of a key to one task. When
     ``per_key`` is an aggregate of the same key, its output is already
     partitioned by the key, so adaptive execution cannot split a skewed
-    partition either. Here the rows are counted per key in the same plan;
-    keys with more than ``hot_rows`` rows are broadcast as a small hot set.
-    Rows of hot keys get a salt in ``[0, salts)`` from ``salt_by`` (default:
-    the input partition id, which also spreads exact copies of one row), and
-    only hot keys are repeated once per salt on the ``per_key`` side; every
-    other key joins one to one. The join runs on (keys, salt).
+    partition either. Rows get a salt in ``[0, salts)`` from ``salt_by``
+    (default: the input partition id, which also spreads exact copies of one
+    row) and the join runs on (keys, salt).
+
+    * With ``counts`` (rows per key as ``_n``, when the caller has them
+      anyway), only keys above ``hot_rows`` rows are salted and repeated; they
+      are broadcast as a hot set of at most total_rows / hot_rows keys.
+    * Without, every key of ``per_key`` is repeated ``salts`` times - the
+      right choice when ``per_key`` is much smaller than ``rows`` (a
+      dimension), since counting the rows would cost another pass over them.
     """
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return salted_join(rows, per_key, keys, hot_keys(counts, keys, hot_rows), how, salt_by, salts)
+    if counts is not None:
+        return salted_join(rows, per_key, keys, hot_keys(counts, keys, hot_rows), how, salt_by, salts)
+    salt = F.spark_partition_id() if salt_by is None else salt_by
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(salts)).cast("int"))
+    spread = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(spread, [*keys, "_salt"], how).drop("_salt")

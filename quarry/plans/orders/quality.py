@@ -55,14 +55,9 @@ def classify_rows(df: DataFrame, key: str, check_status: bool = False) -> DataFr
     attached back with a salted join, so a key repeated in a large share of
     all rows (even as exact copies) is spread over several tasks.
     """
-    dup_keys = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(key, F.lit(True).alias("_dup"))
-    )
-    flagged = attach_per_key(df, dup_keys, [key], how="left")
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    dup_keys = counts.where(F.col("_n") > 1).select(key, F.lit(True).alias("_dup"))
+    flagged = attach_per_key(df, dup_keys, [key], how="left", counts=counts)
     reason = F.when(F.col(key).isNull(), "null_key").when(F.col("_dup"), "duplicate_key")
     if check_status:
         reason = reason.when(bad_status(), "status_domain")

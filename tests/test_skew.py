@@ -100,7 +100,8 @@ def test_hot_keys_take_the_salted_path(spark):
         [(1 if i % 3 == 0 else (None if i % 97 == 0 else i), i) for i in range(6000)], "k bigint, v bigint"
     )
     per_key = rows.groupBy("k").agg(F.sum("v").alias("total"))
-    got = attach_per_key(rows, per_key, ["k"], salt_by=F.col("v"), hot_rows=100)
+    counts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("_n"))
+    got = attach_per_key(rows, per_key, ["k"], salt_by=F.col("v"), counts=counts, hot_rows=100)
     want = {}
     for r in rows.collect():
         want.setdefault(r["k"], 0)
@@ -111,5 +112,9 @@ def test_hot_keys_take_the_salted_path(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
 
+    plain = attach_per_key(rows, per_key, ["k"], salt_by=F.col("v")).collect()
+    assert sorted(tuple(r) for r in plain if r["k"] is not None) == sorted(
+        tuple(r) for r in out if r["k"] is not None)
+
     fixed = lod.fixed(rows, ["k"], [F.sum("v").alias("total")], salt_by=F.col("v"), hot_rows=100).collect()
     assert len(fixed) == 6000 and all(r["total"] == want[r["k"]] for r in fixed)
