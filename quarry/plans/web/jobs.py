@@ -69,6 +69,11 @@ def daily_revenue_calcs(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.daily_revenue_calcs(_sessions(spark, data_dir))
 
 
+def hit_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: unique hits, late deliveries and delivery-latency quantiles."""
+    return web.hit_delivery_latency(_hits(spark, data_dir))
+
+
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per day and country."""
     return web.approx_daily_visitors(_hits(spark, data_dir))

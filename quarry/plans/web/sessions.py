@@ -229,6 +229,30 @@ def daily_revenue_calcs(sessions: DataFrame) -> DataFrame:
     )
 
 
+def hit_delivery_latency(hits: DataFrame, late_after_seconds: int = 3600, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day of the hit: unique hits, late deliveries and delivery-latency quantiles.
+
+    Latency is ``received_at - hit_ts`` in seconds over hits with repeated
+    deliveries removed. ``late_hits`` counts latencies above
+    ``late_after_seconds``; the median and 95th percentile come from a
+    mergeable quantile sketch (rank error about 1/``accuracy``), the maximum is
+    exact. This sizes the lateness a streaming consumer must tolerate.
+    """
+    latency = (F.unix_micros("received_at") - F.unix_micros("hit_ts")) / F.lit(1e6)
+    per_hit = unique_hits(hits).select(F.to_date("hit_ts").alias("day"), latency.alias("latency"))
+    qs = F.percentile_approx("latency", [0.5, 0.95], accuracy)
+    return per_hit.groupBy("day").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(F.col("latency") > late_after_seconds).alias("late_hits"),
+        (F.count_if(F.col("latency") > late_after_seconds) / F.count(F.lit(1))).alias("late_share"),
+        qs.alias("_q"),
+        F.max("latency").alias("max_latency_s"),
+    ).select(
+        "day", "hits", "late_hits", "late_share",
+        F.col("_q")[0].alias("median_latency_s"), F.col("_q")[1].alias("p95_latency_s"), "max_latency_s",
+    )
+
+
 def approx_daily_visitors(hits: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Approximate distinct visitors per UTC day and country (HyperLogLog++).
 

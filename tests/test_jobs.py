@@ -120,3 +120,23 @@ def test_price_quartiles_within_rank_error(spark, scale):
             rank = prices.index(row[col])
             assert abs(rank - q * len(prices)) <= 1 + len(prices) / 10000, (name, q, rank, len(prices))
         assert row["min_price"] == prices[0] and row["max_price"] == prices[-1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hit_delivery_latency(spark, scale):
+    got = {r["day"]: r for r in web.hit_delivery_latency(spark, data_dir(scale)).collect()}
+    exact = duckdb.sql(f"""
+        WITH h AS (SELECT DISTINCT ON (session_id, hit_number) * FROM read_parquet('{data_dir(scale)}/web_hits.parquet'))
+        SELECT CAST(hit_ts AT TIME ZONE 'UTC' AS DATE),
+               list_sort(list((epoch_us(received_at) - epoch_us(hit_ts)) / 1e6))
+        FROM h GROUP BY 1""").fetchall()
+    assert len(got) == len(exact)
+    for day, lat in exact:
+        row = got[day]
+        n = len(lat)
+        assert row["hits"] == n and row["late_hits"] == sum(x > 3600 for x in lat)
+        assert row["max_latency_s"] == lat[-1]
+        for q, col in ((0.5, "median_latency_s"), (0.95, "p95_latency_s")):
+            lo = lat.index(row[col])
+            hi = n - 1 - lat[::-1].index(row[col])  # value may repeat: accept any of its ranks
+            assert lo - 1 - n / 10000 <= q * n <= hi + 1 + n / 10000, (day, q, lo, hi, n)
