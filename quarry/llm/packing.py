@@ -18,6 +18,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from math import ceil
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,10 @@ from quarry.llm.common import Batches, in_slices, record_batch, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+# Byte-level models write a byte that is no visible character as a letter from U+0100 on, in order.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b < 33 or 126 < b < 161 or b == 173)}
+CLOSING_MARKS = ".,;:!?*#$%&-)]}"
 # str.split() takes these for white space, tokenizers do not.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
@@ -39,21 +43,37 @@ SEPARATORS = re.compile(r"[\x1c-\x1f]")
 class WordIds(dict):
     """Token ids of words as little-endian bytes, each word tokenized once.
 
-    For tokenizers that never join characters across white space. Forgets all words
-    when there are too many, which costs time and changes no result.
+    For tokenizers that fold case and never join characters across white space or letters
+    with marks, and whose model reads bytes as letters: a word is put together from its lower-case form and its closing marks, which
+    many words share. Forgets all words when there are too many, which costs time and
+    changes no result.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if sys.byteorder == "big":
-            ids.byteswap()
-        self[word] = ids.tobytes()
-        return self[word]
+        core, lower = word.rstrip(CLOSING_MARKS), word.lower()
+        if core != word and core[-1:].isalpha():
+            found = self[core] + self[word[len(core):]]
+        elif lower != word and "<" not in word and lower == "".join(map(str.lower, word)):
+            found = self[lower]  # not for special tokens, and not where a letter's case depends on its place
+        else:
+            ids = array("I", self._encode(word))
+            if sys.byteorder == "big":
+                ids.byteswap()
+            found = ids.tobytes()
+        self[word] = found
+        return found
+
+    def _encode(self, word: str) -> list[int]:
+        """Plain lower-case words go to the tokenizer's model at once; nothing before it would change them."""
+        if word.isalpha() and max(word) < "\u0250" and is_normalized("NFC", word):
+            return [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def ids(self, text: str | None) -> bytes:
         text = text or ""
@@ -131,7 +151,7 @@ def packed(
 ) -> DataFrame:
     """One row per piece with its place: the columns of ``pieces``, ``sequence_id`` and ``offset``.
 
-    ``tokenizer_json`` is a serialised tokenizer whose tokens never span white space.
+    ``tokenizer_json`` is a serialised tokenizer of the kind that ``WordIds`` describes.
     Every document ends with ``end_id``; a null or empty text is that id alone. Repeated
     rows are packed each. ``max_documents`` and ``max_attention`` limit a sequence further;
     left out, they are as high as a sequence's tokens allow. ``group_pieces`` is how

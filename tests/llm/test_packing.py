@@ -46,3 +46,15 @@ def test_every_capacity_holds():
     assert np.bincount(bins).max() <= 6
     assert np.bincount(bins, lengths**2).max() <= 300_000
     assert len(set(zip(bins, offsets))) == len(lengths)
+
+
+def test_words_equal_whole_text_tokenization():
+    """Case, marks and special tokens in every arrangement."""
+    rng = random.Random(8)
+    parts = ["The", "word", "ΣΟΦΟΣ", "İx", "É", "it's", "'S", ".", ",", "!!", "***", "-", "<|endoftext|>", "<|ENDOFTEXT|>", "42", " ", "\n", "ß", "e\u0301", "|", "<", ">"]
+    words, tokenizer = packing.WordIds(tokenizer_json()), Tokenizer.from_str(tokenizer_json())
+    latin = [chr(c) for c in range(0x61, 0x250) if chr(c).isalpha()]
+    parts += ["".join(rng.choices(latin, k=rng.randint(1, 6))) for _ in range(200)]
+    for _ in range(6000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 9)))
+        assert words.ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
