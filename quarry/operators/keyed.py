@@ -77,15 +77,15 @@ def rows_at_group_min(df: DataFrame, key: str, value: str) -> DataFrame:
     return base.join(mins, on=[key, value], how="left_semi").select(*df.columns)
 
 
-def hot_keys(counts: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
-    """Keys holding more than ``hot_rows`` rows, flagged ``_hot``, marked for broadcast.
+def hot_keys(counts: DataFrame, keys: Sequence[str], hot_share: float) -> DataFrame:
+    """Keys holding more than ``hot_share`` of all rows, flagged ``_hot``, marked for broadcast.
 
-    ``counts`` has a row count ``_n`` per key. At most total_rows / hot_rows keys
-    can qualify, which bounds the broadcast: about 10^5 keys for 10^12 rows at
-    the default of 10^7 rows per key.
+    ``counts`` has a row count ``_n`` per key. Fewer than 1 / hot_share keys can
+    qualify, whatever the number of rows, which bounds the broadcast.
     """
-    hot = counts.where(F.col("_n") > hot_rows).select(*keys, F.lit(True).alias("_hot"))
-    return F.broadcast(hot)
+    total = F.broadcast(counts.agg(F.sum("_n").alias("_total")))  # one row
+    hot = counts.join(total, F.col("_n") > F.col("_total") * F.lit(hot_share))
+    return F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
 
 
 def salted_join(
@@ -116,7 +116,7 @@ def attach_per_key(
     salt_by: Column | None = None,
     salts: int = 8,
     counts: DataFrame | None = None,
-    hot_rows: int = 10_000_000,
+    hot_share: float = 0.001,
 ) -> DataFrame:
     """Join ``per_key`` (at most one row per key) onto ``rows``, spreading hot keys over tasks.
 
@@ -128,14 +128,14 @@ def attach_per_key(
     row) and the join runs on (keys, salt).
 
     * With ``counts`` (rows per key as ``_n``, when the caller has them
-      anyway), only keys above ``hot_rows`` rows are salted and repeated; they
-      are broadcast as a hot set of at most total_rows / hot_rows keys.
+      anyway), only keys above ``hot_share`` of all rows are salted and repeated;
+      they are broadcast as a hot set of fewer than 1 / hot_share keys.
     * Without, every key of ``per_key`` is repeated ``salts`` times - the
       right choice when ``per_key`` is much smaller than ``rows`` (a
       dimension), since counting the rows would cost another pass over them.
     """
     if counts is not None:
-        return salted_join(rows, per_key, keys, hot_keys(counts, keys, hot_rows), how, salt_by, salts)
+        return salted_join(rows, per_key, keys, hot_keys(counts, keys, hot_share), how, salt_by, salts)
     salt = F.spark_partition_id() if salt_by is None else salt_by
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(salts)).cast("int"))
     spread = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -113,31 +113,30 @@ def _version_id(ts) -> str:
 
 
 def scd2_apply_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the newest customer load to the current Type 2 dimension.
+    """Apply every customer load that the current Type 2 dimension has not seen, oldest first.
 
     If the dimension has never been published, it is first built from every
-    load before the newest one. The newest load is then applied and the result
-    is published as a new version (written in full, then switched to). A
-    rerun finds that version already current and changes nothing.
+    load before the newest one. Each load is then applied and the result
+    published as a new version (written in full, then switched to), so a run that stops
+    halfway goes on from the last load it finished. A rerun finds no load left and changes nothing.
     """
     raw = _raw(spark, data_dir, "bank_customers")
     # The dimension's state belongs to one raw source.
     name = f"dim_customer_incremental_{hashlib.md5(data_dir.encode()).hexdigest()[:10]}"
-    latest = raw.agg(F.max("loaded_at").alias("latest")).first()["latest"]
-    if latest is None:  # no loads at all: the dimension is empty
+    loads = [row.loaded_at for row in raw.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    if not loads:  # the dimension is empty
         return wh.dim_customer_scd2(raw)
     version = current_version(spark, "warehouse", name)
     if version is None:
-        before = raw.where(F.col("loaded_at") < F.lit(latest))
-        base = wh.dim_customer_scd2(before)
-        first = before.agg(F.max("loaded_at").alias("m")).first()["m"]
-        version = _version_id(first) if first is not None else "empty"
-        publish_version(base, "warehouse", name, version)
-    if version == _version_id(latest):
-        return read_version(spark, "warehouse", name, version)
-    current = read_version(spark, "warehouse", name, version)
-    applied = wh.scd2_apply(current, raw.where(F.col("loaded_at") == F.lit(latest)))
-    return publish_version(applied, "warehouse", name, _version_id(latest))
+        version = _version_id(loads[-2]) if len(loads) > 1 else ""
+        base = wh.dim_customer_scd2(raw.where(F.col("loaded_at") < F.lit(loads[-1])))
+        publish_version(base, "warehouse", name, version or "0-empty")
+    current = read_version(spark, "warehouse", name, version or "0-empty")
+    for load in loads:
+        if _version_id(load) > version:  # ids sort by time
+            applied = wh.scd2_apply(current, raw.where(F.col("loaded_at") == F.lit(load)))
+            current = publish_version(applied, "warehouse", name, _version_id(load))
+    return current
 
 
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

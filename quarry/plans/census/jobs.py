@@ -72,12 +72,6 @@ def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return wb.choropleth_table(shares, wb.land_by_district(cells, shares), _features(spark, data_dir))
 
 
-def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Border features with parsed geometry, from the feature table."""
-    configure(spark)
-    return parsed_features(read_table(spark, data_dir, "area_borders"))
-
-
 def census_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the data behind the four dashboard panels and report their row counts.
 

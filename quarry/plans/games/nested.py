@@ -129,7 +129,7 @@ def review_activity_by_month(crawl: DataFrame) -> DataFrame:
 
 
 def games_by_release_year(crawl: DataFrame) -> DataFrame:
-    """Clean game records per release year; unparseable dates are left out."""
+    """Clean game records per release year, newest first; unparseable dates are left out."""
     year = F.year(parse_release_date(F.col("app_details.data.release_date.date")))
     return (
         crawl.where(_clean_filter())
@@ -137,6 +137,7 @@ def games_by_release_year(crawl: DataFrame) -> DataFrame:
         .where(F.col("release_year").isNotNull())
         .groupBy("release_year")
         .agg(F.count(F.lit(1)).alias("games_count"))
+        .orderBy(F.desc("release_year"))
     )
 
 
@@ -160,11 +161,12 @@ def top_categories(crawl: DataFrame, k: int = 20) -> DataFrame:
 
 
 def review_languages(crawl: DataFrame, game_id: int = 10) -> DataFrame:
-    """Reviews per language for one game; the NULL-language row counts 0 (non-NULL values)."""
+    """Reviews per language for one game, largest first; the NULL-language row counts 0 (non-NULL values)."""
     langs = crawl.where(F.col("appid") == game_id).select(
         F.explode("review_data.reviews.language").alias("language")
     )
-    return langs.groupBy("language").agg(F.count("language").alias("reviews_language_count"))
+    counts = langs.groupBy("language").agg(F.count("language").alias("reviews_language_count"))
+    return counts.orderBy(F.desc("reviews_language_count"), "language")
 
 
 def game_review_summary(crawl: DataFrame) -> DataFrame:

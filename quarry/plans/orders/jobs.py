@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,17 +56,23 @@ def order_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     so the report's joins on those keys can skip a shuffle. Rejected rows go to
     ``raw.<table>_quarantine`` with the reason. Every write replaces the last one.
     """
+    return _load(spark, data_dir)[0]
+
+
+def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The load's counts and the tables it wrote."""
     users, orders, lines = _tables(spark, data_dir)
     layouts = {
         "shop_users": ("user_id", users, False),
         "shop_orders": ("user_id", orders, True),
         "order_lines": ("order_id", lines, False),
     }
-    counts = []
+    counts, loaded = [], {}
     for name, (layout_key, df, check_status) in layouts.items():
         key = quality.TABLE_KEYS[name]
-        classified = quality.classify_rows(df, key, check_status)
-        _, n_loaded = save_table_counted(
+        # Both tables below are written from one classification.
+        classified = quality.classify_rows(df, key, check_status).persist(StorageLevel.DISK_ONLY)
+        loaded[name], n_loaded = save_table_counted(
             classified.where(F.col("reject_reason").isNull()).drop("reject_reason"),
             "staging",
             name,
@@ -75,10 +82,10 @@ def order_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
         _, n_rejected = save_table_counted(
             classified.where(F.col("reject_reason").isNotNull()), "raw", f"{name}_quarantine"
         )
+        classified.unpersist()
         counts.append((name, n_loaded + n_rejected, n_loaded, n_rejected))
-    return spark.createDataFrame(
-        counts, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
-    )
+    schema = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
+    return spark.createDataFrame(counts, schema), loaded
 
 
 def user_order_summary_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +96,8 @@ def user_order_summary_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     ``user_id`` and lines by ``order_id`` with the same bucket count, so the
     user filter join and the per-order line aggregation need no shuffle.
     """
-    order_tables_load(spark, data_dir)
-    users, orders, lines = (
-        spark.table(f"staging.{name}") for name in ("shop_users", "shop_orders", "order_lines")
-    )
-    return report.user_order_summary_full(users, orders, lines)
+    loaded = _load(spark, data_dir)[1]
+    return report.user_order_summary_full(loaded["shop_users"], loaded["shop_orders"], loaded["order_lines"])
 
 
 def generate_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,15 @@
 """Sessions from raw hits, and the reports built on them.
 
-Sessionization is two aggregation levels, each partially aggregated on the
-map side before its shuffle:
-
-1. per (session_id, hit_number): drops repeated deliveries of the same hit;
-2. per session_id: start, end, hit count, channel, country, visitor, revenue,
-   conversion and the funnel-step flags.
-
-A crawler visitor or a very long session therefore never has to fit in a
-single task; only one row per session and map partition crosses the second
-shuffle.
+Hits are dealt by session once; repeated deliveries of a hit are dropped and the
+session's row is built in the same tasks. A session is short, so a crawler visitor with
+very many sessions is spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import ratio
@@ -27,8 +20,11 @@ FUNNEL_STEPS = ["product_view", "add_to_cart", "checkout", "purchase"]
 
 
 def unique_hits(hits: DataFrame) -> DataFrame:
-    """Hits with repeated deliveries removed (same session_id and hit_number)."""
-    return hits.dropDuplicates(["session_id", "hit_number"])
+    """Hits with repeated deliveries removed (same session_id and hit_number).
+
+    Dealt by session, so that building sessions from them needs no second shuffle.
+    """
+    return hits.repartition("session_id").dropDuplicates(["session_id", "hit_number"])
 
 
 def sessionize(hits: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
@@ -55,43 +51,23 @@ def web_sessions(hits: DataFrame) -> DataFrame:
 
 
 def funnel(sessions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
-    """Sessions that reached each step and all earlier ones (any time order), with step rates.
-
-    One global aggregate computes every step count at once; the counts are
-    then laid out as one row per step.
-    """
-    reached = []
-    cond = F.lit(True)
-    for i in range(1, len(steps) + 1):
-        cond = cond & F.col(f"step_{i}")
-        reached.append(F.count_if(cond).alias(f"n{i}"))
-    counts = sessions.agg(*reached)
-    rows = F.array(*[
-        F.struct(
-            F.lit(i).alias("step_no"),
-            F.lit(step).alias("action"),
-            F.col(f"n{i}").cast("bigint").alias("sessions"),
-            (F.col(f"n{i - 1}") if i > 1 else F.lit(None).cast("bigint")).alias("prev"),
-        )
-        for i, step in enumerate(steps, start=1)
-    ])
-    return counts.select(F.inline(rows)).select(
-        "step_no", "action", "sessions", ratio("sessions", "prev").alias("rate_from_previous")
-    )
+    """Sessions that reached each step and all earlier ones (any time order), with step rates."""
+    return _funnel(sessions, [], steps)
 
 
 def funnel_by_channel(sessions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
-    """The funnel per acquisition channel (NULL channel as its own group).
+    """The funnel per acquisition channel (NULL channel as its own group)."""
+    return _funnel(sessions, ["channel"], steps)
 
-    One grouped aggregate counts every step per channel; the per-channel counts
-    are then laid out one row per (channel, step).
-    """
+
+def _funnel(sessions: DataFrame, by: Sequence[str], steps: Sequence[str]) -> DataFrame:
+    """One aggregate computes every step count; the counts are then laid out as one row per step."""
     reached = []
     cond = F.lit(True)
     for i in range(1, len(steps) + 1):
         cond = cond & F.col(f"step_{i}")
         reached.append(F.count_if(cond).alias(f"n{i}"))
-    counts = sessions.groupBy("channel").agg(*reached)
+    counts = sessions.groupBy(*by).agg(*reached)
     rows = F.array(*[
         F.struct(
             F.lit(i).alias("step_no"),
@@ -101,8 +77,8 @@ def funnel_by_channel(sessions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS)
         )
         for i, step in enumerate(steps, start=1)
     ])
-    return counts.select("channel", F.inline(rows)).select(
-        "channel", "step_no", "action", "sessions", ratio("sessions", "prev").alias("rate_from_previous")
+    return counts.select(*by, F.inline(rows)).select(
+        *by, "step_no", "action", "sessions", ratio("sessions", "prev").alias("rate_from_previous")
     )
 
 
@@ -138,14 +114,11 @@ def channel_country_conversion(sessions: DataFrame, exclude_country: str | None
 def channel_share_excluding_country(sessions: DataFrame) -> DataFrame:
     """Revenue per (channel, country), the channel's revenue over all countries, and the share.
 
-    The channel total is a level-of-detail aggregate at the view's grain with
-    the country dimension excluded, attached to each (channel, country) row.
+    The channel total is a window over the grouped rows, one per channel and country.
     """
     by_pair = sessions.groupBy("channel", "country").agg(F.sum("revenue").alias("revenue"))
-    with_channel = lod.exclude(
-        by_pair, ["channel", "country"], ["country"], [F.sum("revenue").alias("channel_revenue")]
-    )
-    return with_channel.select(
+    whole = F.sum("revenue").over(Window.partitionBy("channel"))
+    return by_pair.withColumn("channel_revenue", whole).select(
         "channel", "country", "revenue", "channel_revenue",
         ratio("revenue", "channel_revenue").alias("revenue_share"),
     )
@@ -154,20 +127,32 @@ def channel_share_excluding_country(sessions: DataFrame) -> DataFrame:
 def new_vs_returning(sessions: DataFrame) -> DataFrame:
     """Sessions, conversions and revenue of visitors' first sessions against later ones.
 
-    Each visitor's first session (by start, then id) comes from a grouped
-    ``min`` over a struct; sessions are matched to it on the unique
-    ``session_id``, so a visitor with very many sessions is no hot key.
+    One aggregate per visitor finds the first session (by start, then id) and the
+    totals; the later sessions are the totals without the first.
     """
-    first = sessions.groupBy("visitor_id").agg(
-        F.min(F.struct("started_at", "session_id"))["session_id"].alias("session_id")
-    ).select("session_id", F.lit(True).alias("_first"))
-    typed = sessions.join(first, "session_id", "left").withColumn(
-        "visitor_type", F.when(F.col("_first"), "new").otherwise("returning")
-    )
-    return typed.groupBy("visitor_type").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_if("converted").alias("converted_sessions"),
-        F.sum("revenue").alias("revenue"),
+    visitors = sessions.groupBy("visitor_id").agg(
+        F.min(F.struct("started_at", "session_id", "converted", "revenue")).alias("first"),
+        F.count(F.lit(1)).alias("sessions"), F.count_if("converted").alias("converted"),
+        F.sum("revenue").alias("revenue"), F.count("revenue").alias("with_revenue"),
+    )
+    earned = F.coalesce("first.revenue", F.lit(0).cast("decimal(28,2)"))
+    is_set = lambda condition: F.when(condition, 1).otherwise(0)
+
+    def part(visitor_type: str, sessions_: Column, converted: Column, revenue: Column, with_revenue: Column) -> Column:
+        return F.struct(
+            F.lit(visitor_type).alias("visitor_type"), sessions_.cast("bigint").alias("sessions"),
+            converted.cast("bigint").alias("converted_sessions"), revenue.cast("decimal(38,2)").alias("revenue"),
+            with_revenue.cast("bigint").alias("with_revenue"))
+
+    first_converted, first_paid = is_set(F.col("first.converted")), is_set(F.col("first.revenue").isNotNull())
+    parts = F.array(
+        part("new", F.lit(1), first_converted, earned, first_paid),
+        part("returning", F.col("sessions") - 1, F.col("converted") - first_converted,
+             F.coalesce("revenue", F.lit(0).cast("decimal(38,2)")) - earned, F.col("with_revenue") - first_paid),
+    )
+    return visitors.select(F.inline(parts)).where("sessions > 0").groupBy("visitor_type").agg(
+        F.sum("sessions").alias("sessions"), F.sum("converted_sessions").alias("converted_sessions"),
+        F.when(F.sum("with_revenue") > 0, F.sum("revenue")).alias("revenue"),
     )
 
 

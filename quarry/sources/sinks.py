@@ -7,6 +7,7 @@ session's warehouse folder, one catalog database per warehouse layer.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,26 +33,42 @@ def save_table(
     buckets: int | None = None,
     sort_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``df`` as table ``layer.name``, replacing any earlier version.
+    """Write ``df`` as a new version of ``layer.name`` and switch the name to it.
+
+    Each call writes to a location and a catalog table of its own; ``layer.name`` is a view
+    that moves to the new version in one step once it is complete. Readers of an earlier version,
+    and other jobs that write the same name, are not disturbed, and a write that fails leaves
+    the name as it was. Earlier versions stay until a retention job removes them.
 
     ``bucket_by``/``sort_by`` lay the table out for later joins on those keys:
-    two tables bucketed the same way join without an exchange.
-    Returns the written table, read back from storage (this also cuts lineage).
+    two tables bucketed the same way join without an exchange. Rows are dealt by bucket
+    first, so each bucket is one file.
+    Returns the version written, read back from storage (this also cuts lineage).
     """
     spark = df.sparkSession
     location = ensure_layer(spark, layer)
-    full_name = f"`{layer}`.`{name}`"
-    writer = df.write.mode("overwrite").format("parquet").option("path", f"{location}/{name}")
+    version = f"{name}__{uuid.uuid4().hex}"
+    if bucket_by:
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(n, *bucket_by)
+    writer = df.write.format("parquet").option("path", f"{location}/{name}__data/{version}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
-        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         writer = writer.bucketBy(n, *bucket_by)
         if sort_by:
             writer = writer.sortBy(*sort_by)
-    writer.saveAsTable(full_name)
-    spark.catalog.refreshTable(full_name)
-    return spark.table(full_name)
+    writer.saveAsTable(f"`{layer}`.`{version}`")
+    _switch(spark, layer, name, version)
+    return spark.table(f"`{layer}`.`{version}`")
+
+
+def _switch(spark: SparkSession, layer: str, name: str, version: str) -> None:
+    """Point the view ``layer.name`` at another table; a plain table of that name gives way."""
+    full_name = f"`{layer}`.`{name}`"
+    if spark.catalog.tableExists(full_name) and spark.catalog.getTable(full_name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS SELECT * FROM `{layer}`.`{version}`")
 
 
 def create_table_if_absent(df: DataFrame, layer: str, name: str) -> DataFrame:
@@ -127,23 +144,37 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a one-line file by writing a sibling temp file and renaming it over the target."""
-    fs, jpath = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.tmp")
-    out = fs.create(tmp, True)
+def _pointers(spark: SparkSession, layer: str, name: str) -> tuple[str, list[str]]:
+    """Folder of a table's version pointers, and the pointers from oldest to newest."""
+    folder = f"{warehouse_root(spark)}/{layer}/{name}__versions/_pointers"
+    fs, jpath = _fs(spark, folder)
+    files = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return folder, sorted(f.getPath().getName() for f in files if not f.getPath().getName().startswith("."))
+
+
+def _point_to(spark: SparkSession, layer: str, name: str, version: str) -> None:
+    """Add a pointer after the newest one.
+
+    A pointer is written under a hidden name and appears by a rename. None is ever
+    replaced or deleted, so a crash at any moment leaves the newest complete one.
+    """
+    folder, pointers = _pointers(spark, layer, name)
+    target = f"{folder}/{int(pointers[-1]) + 1 if pointers else 0:012d}"
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    fs, jpath = _fs(spark, hidden)
+    out = fs.create(jpath, False)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    if not fs.rename(jpath, _fs(spark, target)[1]):
+        raise RuntimeError(f"another writer has published {layer}.{name} meanwhile")
 
 
 def current_version(spark: SparkSession, layer: str, name: str) -> str | None:
     """Version id that ``layer.name`` currently points to, or None if never published."""
-    return _read_text(spark, f"{warehouse_root(spark)}/{layer}/{name}__versions/_CURRENT")
+    folder, pointers = _pointers(spark, layer, name)
+    return _read_text(spark, f"{folder}/{pointers[-1]}") if pointers else None
 
 
 def read_version(spark: SparkSession, layer: str, name: str, version: str) -> DataFrame:
@@ -154,7 +185,7 @@ def publish_version(df: DataFrame, layer: str, name: str, version: str) -> DataF
     """Write ``df`` to a new versioned location, then switch ``layer.name`` to it.
 
     Readers of the previous version are never disturbed: the new data is fully
-    written before the pointer file moves (temp file + rename) and the catalog
+    written before a new pointer file appears (hidden file + rename) and the catalog
     table is re-pointed. Publishing the version that is already current does
     nothing.
     """
@@ -165,7 +196,7 @@ def publish_version(df: DataFrame, layer: str, name: str, version: str) -> DataF
         return read_version(spark, layer, name, version)
     location = f"{base}/v={version}"
     df.write.mode("overwrite").parquet(location)
-    _write_text_atomically(spark, f"{base}/_CURRENT", version)
+    _point_to(spark, layer, name, version)
     full_name = f"`{layer}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {full_name}")
     spark.catalog.createTable(full_name, path=location, source="parquet")

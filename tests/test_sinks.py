@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
+from quarry.plans.orders import jobs as orders
 from quarry.sources import sinks
+from tests.conftest import data_dir
 
 
 def test_table_lifecycle(spark):
@@ -37,3 +42,49 @@ def test_counted_save_and_versions(spark):
     assert sinks.current_version(spark, "mart", name + "_v") == "0002"
     assert spark.table(f"mart.{name}_v").count() == 5
     assert sinks.publish_version(spark.range(9), "mart", name + "_v", "0002").count() == 5
+
+
+def test_failed_write_keeps_the_old_table(spark):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    sinks.save_table(spark.range(4), "staging", name)
+    with pytest.raises(Exception):
+        sinks.save_table(spark.range(9).selectExpr("raise_error('stopped') AS id"), "staging", name)
+    assert spark.table(f"staging.{name}").count() == 4
+
+
+def test_readers_keep_the_version_they_opened(spark):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    first = sinks.save_table(spark.range(4), "staging", name)
+    sinks.save_table(spark.range(9), "staging", name)
+    assert (first.count(), spark.table(f"staging.{name}").count()) == (4, 9)
+
+
+def test_stop_between_write_and_switch_keeps_the_old_version(spark, monkeypatch):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    sinks.publish_version(spark.range(3), "mart", name, "0001")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_point_to", stop)
+        with pytest.raises(RuntimeError):
+            sinks.publish_version(spark.range(5), "mart", name, "0002")
+    assert sinks.current_version(spark, "mart", name) == "0001"
+    assert spark.table(f"mart.{name}").count() == 3
+
+
+def test_one_file_per_bucket(spark):
+    rows = spark.range(5000).repartition(7).selectExpr("id % 97 AS k", "id")
+    table = sinks.save_table(rows, "staging", f"t_{uuid.uuid4().hex[:8]}", bucket_by=["k"], buckets=5)
+    assert len(table.inputFiles()) == 5 and table.count() == 5000
+
+
+def test_jobs_that_write_the_same_tables_run_together(spark):
+    """The load and the report over it replace the same three tables."""
+    folder = data_dir("sf0.001")
+    with ThreadPoolExecutor(4) as pool:
+        runs = [pool.submit(lambda job=job: job(spark, folder).count())
+                for job in (orders.order_tables_load, orders.user_order_summary_loaded) * 2]
+        counts = [run.result() for run in runs]
+    assert counts[0] == counts[2] == 3 and counts[1] == counts[3] > 0

@@ -101,7 +101,7 @@ def test_hot_keys_take_the_salted_path(spark):
     )
     per_key = rows.groupBy("k").agg(F.sum("v").alias("total"))
     counts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("_n"))
-    got = attach_per_key(rows, per_key, ["k"], salt_by=F.col("v"), counts=counts, hot_rows=100)
+    got = attach_per_key(rows, per_key, ["k"], salt_by=F.col("v"), counts=counts, hot_share=0.1)
     want = {}
     for r in rows.collect():
         want.setdefault(r["k"], 0)
@@ -116,5 +116,5 @@ def test_hot_keys_take_the_salted_path(spark):
     assert sorted(tuple(r) for r in plain if r["k"] is not None) == sorted(
         tuple(r) for r in out if r["k"] is not None)
 
-    fixed = lod.fixed(rows, ["k"], [F.sum("v").alias("total")], salt_by=F.col("v"), hot_rows=100).collect()
+    fixed = lod.fixed(rows, ["k"], [F.sum("v").alias("total")], salt_by=F.col("v"), hot_share=0.1).collect()
     assert len(fixed) == 6000 and all(r["total"] == want[r["k"]] for r in fixed)
