@@ -39,8 +39,9 @@ def test_order_load_is_repeatable_and_quarantines(spark):
     assert loaded.count() == first["shop_orders"][2]
     reasons = spark.table("raw.shop_orders_quarantine").groupBy("reject_reason").count().collect()
     assert sum(r["count"] for r in reasons) == first["shop_orders"][3]
-    detail = spark.sql("DESCRIBE TABLE EXTENDED staging.shop_orders").collect()
-    assert any("Bucket Columns" in r["col_name"] and "user_id" in r["data_type"] for r in detail)
+    per_user = spark.table("staging.shop_orders").groupBy("user_id").count()
+    plan = per_user._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "hashpartitioning" not in plan
 
 
 def test_generated_tables_are_deterministic(spark):
