@@ -139,6 +139,11 @@ def scd2_apply_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return current
 
 
+def transaction_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension with the completed transactions of each day."""
+    return wh.transaction_calendar(wh.dim_date(spark), wh.stage_transactions(_raw(spark, data_dir, "bank_txns")))
+
+
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer load: customers that appeared for the first time or changed, by attribute."""
     return wh.customer_change_log(wh.dim_customer_scd2(_raw(spark, data_dir, "bank_customers")))

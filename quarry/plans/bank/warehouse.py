@@ -71,6 +71,17 @@ def dim_date(spark: SparkSession, start: str = "2020-01-01", end: str = "2030-12
     )
 
 
+def transaction_calendar(calendar: DataFrame, staged_txns: DataFrame) -> DataFrame:
+    """Every day of the calendar with its completed transactions, amounts and fees (UTC days)."""
+    daily = staged_txns.groupBy(F.to_date("txn_timestamp").alias("full_date")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("amount").cast("decimal(28,2)").alias("amount_sum"),
+        F.sum("fee_amount").cast("decimal(28,2)").alias("fee_sum"),
+    )
+    return calendar.join(daily, "full_date", "left").select(
+        *calendar.columns, F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"), "amount_sum", "fee_sum")
+
+
 def account_key(account_number) -> F.Column:
     return stable_key(F.lit("account"), account_number)
 

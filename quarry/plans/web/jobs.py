@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.plans.web import products
 from quarry.plans.web import sessions as web
 from quarry.session import configure
 from quarry.sources.sinks import save_table
@@ -77,3 +78,17 @@ def hit_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per day and country."""
     return web.approx_daily_visitors(_hits(spark, data_dir))
+
+
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: sessions that view, cart and buy it, units and revenue."""
+    return products.product_performance(*_product_tables(spark, data_dir))
+
+
+def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, units and revenue per month and product category."""
+    return products.category_monthly_revenue(*_product_tables(spark, data_dir))
+
+
+def _product_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [_hits(spark, data_dir), *(read_table(spark, data_dir, name) for name in ("hit_products", "products"))]

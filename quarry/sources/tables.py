@@ -59,6 +59,11 @@ SCHEMAS: dict[str, str] = {
         "listing_id BIGINT, scrape_date DATE, neighbourhood STRING, price DECIMAL(10,2), "
         "reviews_per_month DOUBLE, license STRING, review_score DOUBLE"
     ),
+    # web shop catalogue
+    "products": "product_id BIGINT, name STRING, category STRING, price DECIMAL(10,2)",
+    "hit_products": (
+        "session_id STRING, hit_number INT, product_id BIGINT, quantity INT, revenue DECIMAL(18,2)"
+    ),
     # music catalogue
     "track_catalog": (
         "track_id BIGINT, artist STRING, popularity INT, artist_popularity INT, "

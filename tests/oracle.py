@@ -11,7 +11,7 @@ import duckdb
 
 RAW_TABLES = [
     "shop_users", "shop_orders", "order_lines", "bank_customers", "bank_accounts", "bank_txns",
-    "app_crawl", "web_hits", "listing_scrapes", "track_catalog", "census_cells", "area_borders",
+    "app_crawl", "web_hits", "products", "hit_products", "listing_scrapes", "track_catalog", "census_cells", "area_borders",
 ]
 
 
