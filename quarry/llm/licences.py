@@ -23,7 +23,7 @@ BASE_PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-ANY_LICENCE = r"(?i)licen[cs]|copyright|copyleft|public domain|creative ?commons|spdx|all rights reserved|warranty|\bcc" + GAP + "by"
+ANY_LICENCE = r"(?i)licen[cs]|copyright|copyleft|public domain|creative ?commons|spdx|all rights reserved|warranty|(?<!" + WORD + ")cc" + GAP + "by"
 
 # Label, keyword in lower case, pattern of the name, pattern of the official link.
 LICENCES = [
