@@ -58,3 +58,8 @@ def review_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clean game: latest title, review count and positive share."""
     return nested.game_review_summary(_crawl(spark, data_dir))
+
+
+def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of positive and of negative reviews, per language."""
+    return nested.review_words(_crawl(spark, data_dir))

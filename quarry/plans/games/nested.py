@@ -191,3 +191,20 @@ def game_review_summary(crawl: DataFrame) -> DataFrame:
         positive.alias("positive_reviews"),
         F.when(reviews > 0, positive / reviews).alias("positive_share"),
     )
+
+
+def review_words(crawl: DataFrame) -> DataFrame:
+    """Positive and negative reviews that use a word, per language and lower-case word.
+
+    Words are separated by blanks, tabs and line ends; a review counts once for each of its words.
+    """
+    reviews = reviews_clean(crawl).where("review_text IS NOT NULL AND is_positive IS NOT NULL")
+    words = F.array_distinct(F.split(F.lower("review_text"), r"[ \t\n\r]+"))
+    positive, negative = F.count_if("is_positive"), F.count_if(~F.col("is_positive"))
+    return (
+        reviews.select("language", "is_positive", F.explode(words).alias("word"))
+        .where("word <> ''")
+        .groupBy("language", "word")
+        .agg(positive.alias("positive_reviews"), negative.alias("negative_reviews"),
+             (positive / F.count(F.lit(1))).alias("positive_share"))
+    )

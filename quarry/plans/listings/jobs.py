@@ -44,6 +44,11 @@ def license_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.license_score_gap(_latest(spark, data_dir))
 
 
+def license_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score, demand and price of licensed against unlicensed listings, neighbourhood differences removed."""
+    return market.license_like_for_like(_latest(spark, data_dir))
+
+
 def license_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per neighbourhood, listings in both scrapes that gained, lost, kept or never had a licence."""
     configure(spark)

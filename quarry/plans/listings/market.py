@@ -142,3 +142,30 @@ def supply_choropleth(latest: DataFrame, features: DataFrame) -> DataFrame:
     counts = supply_counts(latest).join(shapes, "neighbourhood", "inner")
     placed = scale_position(counts.select("neighbourhood", "listings", "geometry"), "listings", [])
     return placed.select("neighbourhood", "listings", "position", "geometry")
+
+
+def license_like_for_like(latest: DataFrame) -> DataFrame:
+    """Licensed against unlicensed listings within the same neighbourhoods, per measure.
+
+    Only neighbourhoods with both kinds count. Each one's licensed mean weighs as much as
+    it has unlicensed listings, so both averages describe the same mix of neighbourhoods.
+    """
+    licensed = is_licensed("license")
+    measures = ["review_score", "reviews_per_month", "price"]
+    values = latest.select(
+        "neighbourhood", licensed.alias("licensed"),
+        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])),
+    ).where("value IS NOT NULL")
+    areas = values.groupBy("measure", "neighbourhood").agg(
+        F.avg(F.when(F.col("licensed"), F.col("value"))).alias("licensed_mean"),
+        F.sum(F.when(~F.col("licensed"), F.col("value"))).alias("unlicensed_sum"),
+        F.count_if(~F.col("licensed")).alias("unlicensed"),
+    ).where("licensed_mean IS NOT NULL AND unlicensed > 0")
+    compared = areas.groupBy("measure").agg(
+        F.count(F.lit(1)).alias("neighbourhoods"),
+        F.sum("unlicensed").alias("unlicensed_listings"),
+        (F.sum(F.col("licensed_mean") * F.col("unlicensed")) / F.sum("unlicensed")).alias("licensed_avg"),
+        (F.sum("unlicensed_sum") / F.sum("unlicensed")).alias("unlicensed_avg"),
+    )
+    every = latest.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    return every.join(compared, "measure", "left").fillna(0, ["neighbourhoods", "unlicensed_listings"])

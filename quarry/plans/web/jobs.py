@@ -25,6 +25,11 @@ def web_sessions_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(web.web_sessions(_hits(spark, data_dir)), "staging", "web_sessions")
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly change of sessions and revenue per channel and country, with the part that traffic explains."""
+    return web.revenue_change_drivers(_sessions(spark, data_dir))
+
+
 def funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions reaching each shopping step and all earlier ones, with step rates."""
     return web.funnel(_sessions(spark, data_dir))

@@ -250,3 +250,37 @@ def approx_daily_visitors(hits: DataFrame, relative_sd: float = 0.02) -> DataFra
     return hits.groupBy(F.to_date("hit_ts").alias("day"), "country").agg(
         F.approx_count_distinct("visitor_id", relative_sd).alias("approx_visitors")
     )
+
+
+def revenue_change_drivers(sessions: DataFrame) -> DataFrame:
+    """Month-on-month change of sessions and revenue per channel and country.
+
+    ``traffic_effect`` is the revenue change to expect from traffic alone, had revenue per
+    session stayed the same. Each monthly total is sent to its own month and to the next
+    one, which pairs the months without a join. The first and last month are
+    taken over these totals, which are few: months times channels times countries.
+    """
+    amount = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)").alias(column)
+    monthly = sessions.groupBy(F.trunc("started_at", "month").alias("own_month"), "channel", "country").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("amount"))
+    everything = Window.partitionBy()
+    own, none = F.col("own_month"), F.lit(None)
+
+    def entry(month: Column, now: bool) -> Column:
+        n, total = F.col("n"), F.col("amount")
+        return F.struct(
+            month.alias("month"), (n if now else none).alias("sessions"), (none if now else n).alias("prior_sessions"),
+            (total if now else none).alias("revenue"), (none if now else total).alias("prior_revenue"))
+
+    paired = (
+        monthly.withColumns({"first": F.min(own).over(everything), "last": F.max(own).over(everything)})
+        .select("first", "last", "channel", "country", F.inline(F.array(entry(own, True), entry(F.add_months(own, 1), False))))
+        .where("month > first AND month <= last")
+        .groupBy("month", "channel", "country")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("sessions", "prior_sessions")], amount("revenue"), amount("prior_revenue"))
+    )
+    growth = F.col("sessions") - F.col("prior_sessions")
+    return paired.select(
+        "*", (F.col("revenue") - F.col("prior_revenue")).cast("decimal(38,2)").alias("revenue_change"),
+        ratio(growth * F.col("prior_revenue").cast("double"), F.col("prior_sessions")).alias("traffic_effect"),
+    )
