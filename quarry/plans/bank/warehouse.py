@@ -248,19 +248,15 @@ def fact_transactions(
 def fact_monthly_by_segment(fact: DataFrame, dates: DataFrame, customers: DataFrame) -> DataFrame:
     """Completed transactions per calendar month and linked customer segment.
 
-    The date dimension has a fixed, small size (one row per calendar day) and
-    is broadcast; the customer dimension grows with the data and is left to the
-    adaptive planner.
+    Transactions are totalled per month and customer before they meet the customer
+    dimension, so a busy customer, or the transactions without one, are a few rows in
+    that join. The date dimension has a fixed, small size (one row per calendar day) and is broadcast.
     """
     cal = F.broadcast(dates.select("date_key", "year", "month_number"))
     seg = customers.select("customer_key", "segment")
-    return (
-        fact.join(cal, "date_key", "left")
-        .join(seg, "customer_key", "left")
-        .groupBy("year", "month_number", "segment")
-        .agg(
-            F.count(F.lit(1)).alias("txn_count"),
-            F.sum("amount").alias("amount_sum"),
-            F.sum("fee_amount").alias("fee_sum"),
-        )
-    )
+    month = ["year", "month_number"]
+    per_customer = fact.join(cal, "date_key", "left").groupBy(*month, "customer_key").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("amount_sum"), F.sum("fee_amount").alias("fee_sum"))
+    total = lambda column: F.sum(column).cast(per_customer.schema[column].dataType).alias(column)
+    return per_customer.join(seg, "customer_key", "left").groupBy(*month, "segment").agg(
+        total("txn_count"), total("amount_sum"), total("fee_sum"))
