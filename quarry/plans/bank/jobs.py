@@ -144,6 +144,22 @@ def transaction_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.transaction_calendar(wh.dim_date(spark), wh.stage_transactions(_raw(spark, data_dir, "bank_txns")))
 
 
+def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (wh.stage_transactions(_raw(spark, data_dir, "bank_txns")),
+            wh.stage_accounts(_raw(spark, data_dir, "bank_accounts")))
+
+
+def transaction_customer_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed transactions with the customer's name, city and segment as of the transaction."""
+    customers = wh.dim_customer_scd2(_raw(spark, data_dir, "bank_customers"))
+    return wh.transaction_customer_at_time(*_staged(spark, data_dir), customers)
+
+
+def account_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement per active account, quiet months included."""
+    return wh.account_monthly_statement(*_staged(spark, data_dir))
+
+
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer load: customers that appeared for the first time or changed, by attribute."""
     return wh.customer_change_log(wh.dim_customer_scd2(_raw(spark, data_dir, "bank_customers")))

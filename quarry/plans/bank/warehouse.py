@@ -260,3 +260,55 @@ def fact_monthly_by_segment(fact: DataFrame, dates: DataFrame, customers: DataFr
     total = lambda column: F.sum(column).cast(per_customer.schema[column].dataType).alias(column)
     return per_customer.join(seg, "customer_key", "left").groupBy(*month, "segment").agg(
         total("txn_count"), total("amount_sum"), total("fee_sum"))
+
+
+# ---------------------------------------------------------------- reports
+
+def transaction_customer_at_time(staged_txns: DataFrame, staged_accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each completed transaction with its customer as the history had it at that moment.
+
+    A customer's versions, at most one per load, travel as a list with each of its
+    accounts, so one salted join attaches them and the version in force is picked from the
+    list. Where none was in force, its columns are NULL; later values never fill the gap.
+    """
+    version = F.struct(*TRACKED, "valid_from", "valid_to")
+    history = customers.groupBy("customer_id").agg(F.collect_list(version).alias("versions"))
+    owners = staged_accounts.select("account_number", "customer_id").join(history, "customer_id", "left")
+    at = F.col("txn_timestamp")
+    in_force = F.filter("versions", lambda v: (v["valid_from"] <= at) & (at < v["valid_to"]))
+    columns = ["transaction_id", "txn_timestamp", "amount"]
+    owned = attach_per_key(
+        staged_txns.select(*columns, "account_number"), owners, ["account_number"], salt_by=F.col("transaction_id"))
+    return owned.withColumn("version", F.get(in_force, F.lit(0))).select(
+        *columns, "customer_id", *[f"version.{c}" for c in TRACKED], "version.valid_from")
+
+
+def account_monthly_statement(staged_txns: DataFrame, staged_accounts: DataFrame) -> DataFrame:
+    """Opening balance, money in and out, fees and closing balance per active account and month.
+
+    Transactions are totalled per account and month first, so the running balance passes
+    over a few rows per account. Each month with transactions then also yields the quiet
+    months up to the next one. Fees are shown and do not change the balance.
+    """
+    amount = F.col("amount")
+    money = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("decimal(28,2)")
+    active = staged_txns.where("txn_timestamp IS NOT NULL").groupBy(
+        "account_number", F.trunc("txn_timestamp", "month").alias("active_month")
+    ).agg(
+        F.count(F.lit(1)).alias("transactions"), money(F.when(amount > 0, amount)).alias("money_in"),
+        money(F.when(amount < 0, amount)).alias("money_out"), money("fee_amount").alias("fees"),
+    )
+    by_month = Window.partitionBy("account_number").orderBy("active_month")
+    moved = F.col("money_in") + F.col("money_out")
+    balanced = active.join(staged_accounts.select("account_number", "currency"), "account_number").withColumns({
+        "closing_balance": F.sum(moved).over(by_month.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(38,2)"),
+        "until": F.coalesce(F.add_months(F.lead("active_month").over(by_month), -1), "active_month"),
+    })
+    months = F.sequence("active_month", "until", F.expr("INTERVAL 1 MONTH"))
+    quiet = F.col("quiet_months") > 0
+    or_none = lambda name, kind: F.when(quiet, F.lit(0)).otherwise(F.col(name)).cast(kind).alias(name)
+    return balanced.select("*", F.posexplode(months).alias("quiet_months", "month")).select(
+        "account_number", "month", "currency", or_none("transactions", "bigint"),
+        (F.col("closing_balance") - F.when(quiet, F.lit(0)).otherwise(moved)).cast("decimal(38,2)").alias("opening_balance"),
+        *[or_none(name, "decimal(28,2)") for name in ("money_in", "money_out", "fees")], "closing_balance",
+    )

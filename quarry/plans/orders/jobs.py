@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.orders import generate, quality, report
+from quarry.plans.orders import baskets, generate, quality, report
 from quarry.session import configure
 from quarry.sources.sinks import save_table, save_table_counted
 from quarry.sources.tables import read_table
@@ -39,6 +39,12 @@ def earliest_orders_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.earliest_orders_per_user(read_table(spark, data_dir, "shop_orders"))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of products that share an order, with their lift over chance."""
+    configure(spark)
+    return baskets.products_bought_together(read_table(spark, data_dir, "order_lines"))
+
+
 def order_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of NULL-key, duplicate-key and status-domain violations (seven rows)."""
     return quality.order_constraint_audit(*_tables(spark, data_dir))
