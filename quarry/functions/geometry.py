@@ -66,6 +66,19 @@ def signed_area(ring: Column) -> Column:
     return F.when(F.size(ring) >= 2, twice / 2.0).otherwise(F.lit(0.0))
 
 
+def area_km2(geometry: Column, radius_km: float = 6371.0088) -> Column:
+    """Area on the sphere of a repaired geometry: each polygon's first ring minus its other rings.
+
+    Positions are mapped to x = lon, y = sin(lat), a projection that keeps areas.
+    """
+    flat = lambda p: F.array(F.radians(F.get(p, F.lit(0))), F.sin(F.radians(F.get(p, F.lit(1)))))
+    ring_area = lambda ring: F.abs(signed_area(F.transform(ring, flat)))
+    zero = F.lit(0.0)
+    polygon_area = lambda rings: F.aggregate(
+        rings, zero, lambda total, ring: total - ring_area(ring), lambda total: total + 2 * ring_area(F.get(rings, F.lit(0))))
+    return F.aggregate(geometry, zero, lambda total, rings: total + polygon_area(rings)) * (radius_km * radius_km)
+
+
 def _orient(a: Column, b: Column, c: Column) -> Column:
     """Sign of the cross product (b - a) x (c - a): 1 left turn, -1 right turn, 0 collinear."""
     v = (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])

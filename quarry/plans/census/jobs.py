@@ -72,6 +72,11 @@ def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return wb.choropleth_table(shares, wb.land_by_district(cells, shares), _features(spark, data_dir))
 
 
+def population_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population, Cossack count and density per district with its area and repaired border."""
+    return wb.population_map(wb.census_shares(_cells(spark, data_dir)), _features(spark, data_dir))
+
+
 def census_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the data behind the four dashboard panels and report their row counts.
 

@@ -1,10 +1,10 @@
 """Census analyses over a cell table (path, sheet, row_idx, col_idx, value).
 
 Spreadsheets address data by position; here position is data. Columns are
-chosen by joining to their marker cells, rows by joining to their label cells,
-and wide blocks become long rows by joining a small per-workbook grid of
-(data row, marked column). Every join is keyed by ``path`` plus positions, so
-workbooks are independent and the work spreads across workbooks.
+chosen by their marker cells and rows by their label cells. Each sheet row becomes one
+row with a map from column to text, so headers, markers and labels of a workbook
+are found in one pass, and wide blocks become long rows by looking the marked
+columns up in each row. Workbooks are independent, so the work spreads across them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.geometry import area_km2, repair
 from quarry.functions.scalars import decimal_number, map_lookup, ratio, whole_number
+from quarry.operators.keyed import attach_per_key, first_per_key
 from quarry.operators.stats import linear_fit
 
 # Sheet names and the marker / label texts the workbooks use.
@@ -42,16 +44,29 @@ def sheet(cells: DataFrame, name: str) -> DataFrame:
     return cells.where(F.col("sheet") == name).select("path", "row_idx", "col_idx", "value")
 
 
-def marked_columns(sheet_cells: DataFrame, mark: str) -> DataFrame:
-    """(path, col_idx) of columns whose row-1 cell is exactly ``mark``, minus the last one.
+def sheet_rows(cells: DataFrame, name: str) -> DataFrame:
+    """One row per sheet row: ``label``, its text in column 0, and ``cells``, a map from column to text.
 
-    The last marked column of a workbook is its province total.
+    A row is bounded by the columns a sheet can have.
     """
-    marks = sheet_cells.where((F.col("row_idx") == 1) & (F.col("value") == mark)).select(
-        "path", "col_idx"
+    return sheet(cells, name).groupBy("path", "row_idx").agg(
+        F.max(F.when(F.col("col_idx") == 0, F.col("value"))).alias("label"),
+        F.map_from_entries(F.collect_list(F.struct("col_idx", "value"))).alias("cells"),
     )
-    last = marks.groupBy("path").agg(F.max("col_idx").alias("_last"))
-    return marks.join(last, "path").where(F.col("col_idx") != F.col("_last")).drop("_last")
+
+
+def first_row(condition: Column) -> Column:
+    """Aggregate: the cells of the first sheet row that meets a condition, or NULL."""
+    return F.min_by("cells", F.when(condition, F.col("row_idx")))
+
+
+def marked_columns(marks: Column, mark: str) -> Column:
+    """Columns whose cell in the marker row is exactly ``mark``, minus the last one.
+
+    The last marked column of a workbook is its province total.
+    """
+    found = F.array_sort(F.map_keys(F.map_filter(marks, lambda _, text: text == mark)))
+    return F.slice(found, F.lit(1), F.greatest(F.size(found) - 1, F.lit(0)))
 
 
 def _whole_or_zero(text: Column, label_present: Column) -> Column:
@@ -61,35 +76,18 @@ def _whole_or_zero(text: Column, label_present: Column) -> Column:
 
 def census_shares(cells: DataFrame, names: Mapping[str, str] = DISTRICT_NAMES) -> DataFrame:
     """Per workbook and district column: Cossack count, total population and share."""
-    pop = sheet(cells, POPULATION)
-    columns = marked_columns(pop, SHARE_MARK)
-    headers = pop.where(F.col("row_idx") == 0).select(
-        "path", "col_idx", F.col("value").alias("district_ua")
-    )
-    labels = (
-        pop.where((F.col("col_idx") == 0) & F.col("value").isin(PART_LABEL, TOTAL_LABEL))
-        .groupBy("path", F.col("value").alias("label"))
-        .agg(F.min("row_idx").alias("row_idx"))
-    )
-    picked = (
-        pop.join(labels, ["path", "row_idx"])
-        .groupBy("path", "col_idx")
-        .agg(
-            F.max(F.when(F.col("label") == PART_LABEL, F.col("value"))).alias("_part"),
-            F.max(F.when(F.col("label") == TOTAL_LABEL, F.col("value"))).alias("_total"),
-        )
-    )
-    present = labels.groupBy("path").agg(
-        F.bool_or(F.col("label") == PART_LABEL).alias("_has_part"),
-        F.bool_or(F.col("label") == TOTAL_LABEL).alias("_has_total"),
-    )
-    joined = (
-        columns.join(headers, ["path", "col_idx"], "left")
-        .join(picked, ["path", "col_idx"], "left")
-        .join(present, "path", "left")
+    row = F.col("row_idx")
+    books = sheet_rows(cells, POPULATION).groupBy("path").agg(
+        first_row(row == 0).alias("headers"), first_row(row == 1).alias("marks"),
+        first_row(F.col("label") == PART_LABEL).alias("part"), first_row(F.col("label") == TOTAL_LABEL).alias("total"),
     )
-    cossacks = _whole_or_zero(F.col("_part"), F.coalesce("_has_part", F.lit(False)))
-    total = _whole_or_zero(F.col("_total"), F.coalesce("_has_total", F.lit(False)))
+    columns = F.transform(marked_columns(F.col("marks"), SHARE_MARK), lambda at: F.struct(
+        F.try_element_at("headers", at).alias("district_ua"), F.try_element_at("part", at).alias("_part"),
+        F.try_element_at("total", at).alias("_total")))
+    joined = books.select(
+        "path", F.col("part").isNotNull().alias("_has_part"), F.col("total").isNotNull().alias("_has_total"), F.inline(columns))
+    cossacks = _whole_or_zero(F.col("_part"), F.col("_has_part"))
+    total = _whole_or_zero(F.col("_total"), F.col("_has_total"))
     return joined.select(
         "path",
         "district_ua",
@@ -186,35 +184,19 @@ def reproduction_long(cells: DataFrame, names: Mapping[str, str] = DISTRICT_NAME
     Data rows run from row 2 to the sheet's last row minus two (source notes),
     without a summary row; missing rates stay as rows with a NULL value.
     """
-    rep = sheet(cells, REPRODUCTION)
-    columns = marked_columns(rep, RATE_MARK)
-    last_row = rep.groupBy("path").agg(F.max("row_idx").alias("_last"))
-    data_rows = (
-        rep.join(last_row, "path")
-        .where((F.col("row_idx") >= 2) & (F.col("row_idx") <= F.col("_last") - 2))
-        .groupBy("path", "row_idx")
-        .agg(F.max(F.when(F.col("col_idx") == 0, F.col("value"))).alias("year"))
-        .where(~F.col("year").eqNullSafe(SUMMARY_ROW))
-    )
-    headers = rep.where(F.col("row_idx") == 0).select(
-        "path", (F.col("col_idx") + 2).alias("col_idx"), F.col("value").alias("district_ua")
-    )
-    # The grid of (data row, marked column) per workbook is the output itself. It is
-    # joined on (path, salt) with the column list repeated per salt, so one very
-    # large workbook is still built by several tasks.
-    salts = 8
-    grid = data_rows.withColumn("_salt", F.pmod(F.col("row_idx"), F.lit(salts))).join(
-        columns.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))),
-        ["path", "_salt"],
-    ).drop("_salt")
-    values = grid.join(headers, ["path", "col_idx"], "left").join(
-        rep, ["path", "row_idx", "col_idx"], "left"
-    )
-    return values.select(
-        "path",
-        "year",
-        "district_ua",
-        decimal_number(F.col("value")).alias("reproduction"),
+    rows = sheet_rows(cells, REPRODUCTION)
+    row = F.col("row_idx")
+    books = rows.groupBy("path").agg(
+        first_row(row == 0).alias("headers"), first_row(row == 1).alias("marks"), F.max(row).alias("last_row"))
+    # A district's name stands two columns before its rates.
+    columns = F.transform(marked_columns(F.col("marks"), RATE_MARK), lambda at: F.struct(
+        at.alias("at"), F.try_element_at("headers", at - 2).alias("district_ua")))
+    data = rows.where((row >= 2) & ~F.col("label").eqNullSafe(SUMMARY_ROW))
+    placed = attach_per_key(data, books.select("path", columns.alias("columns"), "last_row"), ["path"], "inner", salt_by=row)
+    values = F.transform("columns", lambda column: F.struct(
+        column["district_ua"].alias("district_ua"), F.try_element_at("cells", column["at"]).alias("value")))
+    return placed.where(row <= F.col("last_row") - 2).select("path", F.col("label").alias("year"), F.inline(values)).select(
+        "path", "year", "district_ua", decimal_number(F.col("value")).alias("reproduction"),
         map_lookup("district_ua", names).alias("district"),
     )
 
@@ -246,26 +228,33 @@ def border_path(census_path: Column) -> Column:
 
 
 def first_features(features: DataFrame) -> DataFrame:
-    """The first feature (by feature_idx) of each (file, name), with its parsed geometry."""
-    w = Window.partitionBy("path", "name").orderBy("feature_idx")
-    return (
-        features.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == 1)
-        .select(F.col("path").alias("_bpath"), F.col("name").alias("district_ua"), "geometry")
-    )
+    """The geometry of the first feature (by feature_idx) of each (file, name)."""
+    first = first_per_key(features.select("path", "name", "feature_idx", "geometry"), ["path", "name"], ["feature_idx"])
+    return first.select(F.col("path").alias("_bpath"), F.col("name").alias("district_ua"), "geometry")
 
 
-def with_geometry(df: DataFrame, features: DataFrame) -> DataFrame:
+def on_map(df: DataFrame, features: DataFrame) -> DataFrame:
     """Rows of ``df`` whose district has a border feature in the workbook's borders file."""
-    shapes = first_features(features)
-    return df.withColumn("_bpath", border_path(F.col("path"))).join(
-        shapes, ["_bpath", "district_ua"], "inner"
-    ).drop("_bpath")
+    named = features.select(F.col("path").alias("_bpath"), F.col("name").alias("district_ua")).distinct()
+    placed = df.withColumn("_bpath", border_path(F.col("path")))
+    return placed.join(named, ["_bpath", "district_ua"], "left_semi").select(*df.columns)
+
+
+def with_shapes(df: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Rows of ``df`` with the columns of their district's shape (see ``first_features``)."""
+    return df.withColumn("_bpath", border_path(F.col("path"))).join(shapes, ["_bpath", "district_ua"]).drop("_bpath")
+
+
+def relative_position(value: str, by: list[str]) -> Column:
+    """Place of a value between the smallest (0) and largest (1) of its group; NULL if they are equal."""
+    group = Window.partitionBy(*by)
+    low, high = F.min(value).over(group), F.max(value).over(group)
+    return F.when(high != low, (F.col(value) - low) / (high - low))
 
 
 def share_ranking(shares: DataFrame, features: DataFrame) -> DataFrame:
     """Districts that have a border, ranked by descending share within their workbook."""
-    kept = with_geometry(shares, features)
+    kept = on_map(shares, features)
     rank = F.rank().over(Window.partitionBy("path").orderBy(F.col("cossack_share").desc_nulls_last()))
     return kept.select(
         "path", "district_ua", "cossack_share",
@@ -286,8 +275,26 @@ def choropleth_table(shares: DataFrame, land: DataFrame, features: DataFrame) ->
             )),
         )
     )
-    mapped = with_geometry(measures, features)
-    w = Window.partitionBy("path", "measure")
-    lo, hi = F.min("value").over(w), F.max("value").over(w)
-    position = F.when(hi != lo, (F.col("value") - lo) / (hi - lo))
-    return mapped.select("path", "district_ua", "measure", "value", position.alias("position"), "geometry")
+    position = relative_position("value", ["path", "measure"])
+    placed = on_map(measures, features).withColumn("position", position)
+    return with_shapes(placed, first_features(features)).select(
+        "path", "district_ua", "measure", "value", "position", "geometry")
+
+
+def population_map(shares: DataFrame, features: DataFrame) -> DataFrame:
+    """Map rows per (workbook, district with geometry): population, Cossacks and density with 0-1 positions.
+
+    Areas come from the repaired borders and are NULL where a border is invalid. The positions
+    are found on the numbers alone; borders join the finished rows.
+    """
+    fixed, valid = repair(F.col("geometry"))
+    shapes = first_features(features).withColumns({"fixed": fixed, "valid": valid}).select(
+        "_bpath", "district_ua", F.when(F.col("valid"), F.col("fixed")).otherwise(F.col("geometry")).alias("geometry"), "valid")
+    areas = shapes.select("_bpath", "district_ua", F.when(F.col("valid"), area_km2(F.col("geometry"))).alias("area_km2"))
+    numbers = with_shapes(shares.select("path", "district_ua", "cossacks", "total"), areas)
+    numbers = numbers.withColumn("density", ratio("total", "area_km2"))
+    placed = numbers.withColumns({
+        f"{value}_position": relative_position(value, ["path"]).cast("double") for value in ("total", "cossacks", "density")})
+    return with_shapes(placed, shapes).select(
+        "path", "district_ua", "cossacks", "total", "area_km2", "density",
+        "total_position", "cossacks_position", "density_position", "geometry")

@@ -139,9 +139,10 @@ def scale_position(df: DataFrame, value: str, by: list[str]) -> DataFrame:
 def supply_choropleth(latest: DataFrame, features: DataFrame) -> DataFrame:
     """Per neighbourhood with a boundary: listing count, 0-1 colour position and geometry."""
     shapes = first_feature_per_name(features).withColumnRenamed("name", "neighbourhood")
-    counts = supply_counts(latest).join(shapes, "neighbourhood", "inner")
-    placed = scale_position(counts.select("neighbourhood", "listings", "geometry"), "listings", [])
-    return placed.select("neighbourhood", "listings", "position", "geometry")
+    named = features.select(F.col("name").alias("neighbourhood")).distinct()
+    counts = supply_counts(latest).select("neighbourhood", "listings").join(named, "neighbourhood", "left_semi")
+    placed = scale_position(counts, "listings", [])
+    return placed.join(shapes, "neighbourhood").select("neighbourhood", "listings", "position", "geometry")
 
 
 def license_like_for_like(latest: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator, Mapping
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_SCHEMA = "path STRING, sheet STRING, row_idx INT, col_idx INT, value STRING"
+CELLS_PER_BATCH = 50_000
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -135,9 +137,10 @@ def workbook_cells(
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = list(parse_workbook(path, bytes(content), wanted))
-                yield pd.DataFrame(rows, columns=["path", "sheet", "row_idx", "col_idx", "value"]).astype(
-                    {"row_idx": "int32", "col_idx": "int32"}
-                )
+                cells = parse_workbook(path, bytes(content), wanted)
+                while rows := list(islice(cells, CELLS_PER_BATCH)):
+                    yield pd.DataFrame(rows, columns=["path", "sheet", "row_idx", "col_idx", "value"]).astype(
+                        {"row_idx": "int32", "col_idx": "int32"}
+                    )
 
     return files.mapInPandas(parse, CELL_SCHEMA)
