@@ -1,8 +1,8 @@
 """Licence mentions in texts, by ordered rules with a keyword prefilter.
 
 The rules are hand-written patterns for names, tags, links and characteristic
-sentences of licences. A text first has to contain a word that any licence text
-has, then a rule's own keyword, before the rule's pattern is tried at all. Among the places
+sentences of licences. A rule's pattern is tried only on texts that contain all of the
+rule's keywords, and every match of the pattern contains them too. Among the places
 found, one that lies within another is suppressed: "GNU General Public License" inside
 "GNU Lesser General Public License v3" says nothing of its own. Between two rules for the
 same place, the one with the higher priority stays.
@@ -10,6 +10,9 @@ same place, the one with the higher priority stays.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,66 +26,65 @@ BASE_PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-ANY_LICENCE = r"(?i)licen[cs]|copyright|copyleft|public domain|creative ?commons|spdx|all rights reserved|warranty|(?<!" + WORD + ")cc" + GAP + "by"
 
-# Label, keyword in lower case, pattern of the name, pattern of the official link.
+# Label, keywords in lower case, pattern of the name, pattern of the official link that starts with its host.
 LICENCES = [
-    ("0bsd", "zero", r"(?:bsd zero[- ]clause|zero[- ]clause bsd)(?: licen[cs]e)?", r"opensource\.org/licenses?/0bsd"),
-    ("afl-3.0", "academic", r"academic free licen[cs]e", r"opensource\.org/licenses?/afl-3\.0"),
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[cs]e", r"gnu\.org/licenses/agpl"),
-    ("apache-1.1", "apache", r"apache (?:software )?licen[cs]e,? v(?:ersion|\.)? ?1\.1", r"apache\.org/licenses/license-1\.1"),
-    ("apache-2.0", "apache", r"apache(?: software)? licen[cs]e,?(?: v(?:ersion|\.)?)? ?2(?:\.0)?", r"apache\.org/licenses/license-2\.0"),
-    ("artistic-2.0", "artistic", r"artistic licen[cs]e(?:,? (?:v(?:ersion)? ?)?2(?:\.0)?)?", r"opensource\.org/licenses?/artistic-2\.0"),
+    ("0bsd", "bsd zero", r"(?:bsd zero[- ]clause|zero[- ]clause bsd)(?: licen[cs]e)?", r"opensource\.org/licenses?/0bsd"),
+    ("afl-3.0", "academic licen", r"academic free licen[cs]e", r"opensource\.org/licenses?/afl-3\.0"),
+    ("agpl-3.0", "affero licen", r"(?:gnu )?affero general public licen[cs]e", r"gnu\.org/licenses/agpl"),
+    ("apache-1.1", "apache licen", r"apache (?:software )?licen[cs]e,? v(?:ersion|\.)? ?1\.1", r"apache\.org/licenses/license-1\.1"),
+    ("apache-2.0", "apache licen", r"apache(?: software)? licen[cs]e,?(?: v(?:ersion|\.)?)? ?2(?:\.0)?", r"apache\.org/licenses/license-2\.0"),
+    ("artistic-2.0", "artistic licen", r"artistic licen[cs]e(?:,? (?:v(?:ersion)? ?)?2(?:\.0)?)?", r"opensource\.org/licenses?/artistic-2\.0"),
     ("bsd-2-clause", "bsd", r"(?:simplified|free|2-clause|two-clause) bsd licen[cs]e|bsd 2-clause(?: licen[cs]e)?", r"opensource\.org/licenses?/bsd-2-clause"),
     ("bsd-3-clause", "bsd", r"(?:new|revised|modified|3-clause|three-clause) bsd licen[cs]e|bsd 3-clause(?: licen[cs]e)?", r"opensource\.org/licenses?/bsd-3-clause"),
     ("bsd-4-clause", "bsd", r"(?:original|old|4-clause|four-clause) bsd licen[cs]e|bsd 4-clause(?: licen[cs]e)?", r"spdx\.org/licenses/bsd-4-clause"),
-    ("bsl-1.0", "boost", r"boost software licen[cs]e", r"boost\.org/license_1_0"),
-    ("busl-1.1", "business source", r"business source licen[cs]e", r"mariadb\.com/bsl11"),
+    ("bsl-1.0", "boost software licen", r"boost software licen[cs]e", r"boost\.org/license_1_0"),
+    ("busl-1.1", "business source licen", r"business source licen[cs]e", r"mariadb\.com/bsl11"),
     ("cc-by-3.0", "attribution 3.0", r"(?:creative commons )?attribution 3\.0(?: unported| international)?", r"creativecommons\.org/licenses/by/3\.0"),
     ("cc-by-4.0", "attribution 4.0", r"(?:creative commons )?attribution 4\.0(?: international)?", r"creativecommons\.org/licenses/by/4\.0"),
     ("cc-by-nc", "noncommercial", r"(?:creative commons )?attribution[- ]noncommercial(?! ?-? ?(?:share|no))", r"creativecommons\.org/licenses/by-nc/"),
     ("cc-by-nc-nd", "noncommercial", r"(?:creative commons )?attribution[- ]noncommercial[- ]noderiv(?:ative)?s", r"creativecommons\.org/licenses/by-nc-nd/"),
     ("cc-by-nc-sa", "noncommercial", r"(?:creative commons )?attribution[- ]noncommercial[- ]share ?alike", r"creativecommons\.org/licenses/by-nc-sa/"),
     ("cc-by-nd", "noderiv", r"(?:creative commons )?attribution[- ]noderiv(?:ative)?s", r"creativecommons\.org/licenses/by-nd/"),
-    ("cc-by-sa", "alike", r"(?:creative commons )?attribution[- ]share ?alike", r"creativecommons\.org/licenses/by-sa/"),
+    ("cc-by-sa", "attribution alike", r"(?:creative commons )?attribution[- ]share ?alike", r"creativecommons\.org/licenses/by-sa/"),
     ("cc0-1.0", "cc0", r"cc0(?: 1\.0)?(?: universal)?", r"creativecommons\.org/publicdomain/zero"),
-    ("cddl-1.0", "common development", r"common development and distribution licen[cs]e", r"opensource\.org/licenses?/cddl-1\.0"),
+    ("cddl-1.0", "common development licen", r"common development and distribution licen[cs]e", r"opensource\.org/licenses?/cddl-1\.0"),
     ("cecill-2.1", "cecill", r"cecill(?: free software)?(?: licen[cs]e(?: agreement)?)?", r"cecill\.info/licences"),
-    ("ecl-2.0", "educational", r"educational community licen[cs]e", r"opensource\.org/licenses?/ecl-2\.0"),
-    ("epl-1.0", "eclipse", r"eclipse public licen[cs]e,?(?: -)?(?: v(?:ersion)?)? ?1(?:\.0)?", r"eclipse\.org/legal/epl-v10"),
-    ("epl-2.0", "eclipse", r"eclipse public licen[cs]e,?(?: -)?(?: v(?:ersion)?)? ?2(?:\.0)?", r"eclipse\.org/legal/epl-(?:v20|2\.0)"),
-    ("eupl-1.2", "european union", r"european union public licen[cs]e", r"joinup\.ec\.europa\.eu/[^ ]*eupl"),
-    ("gfdl-1.3", "documentation", r"gnu free documentation licen[cs]e", r"gnu\.org/(?:licenses/fdl|copyleft/fdl)"),
-    ("gpl-1.0", "general public", r"gnu general public licen[cs]e,? v(?:ersion)? ?1(?:\.0)?", r"gnu\.org/licenses/(?:old-licenses/)?gpl-1\.0"),
-    ("gpl-2.0", "general public", r"gnu general public licen[cs]e,? v(?:ersion)? ?2(?:\.0)?", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
-    ("gpl-3.0", "general public", r"gnu general public licen[cs]e,? v(?:ersion)? ?3(?:\.0)?", r"gnu\.org/licenses/gpl(?:-3\.0)?"),
-    ("isc", "isc", r"isc licen[cs]e", r"opensource\.org/licenses?/isc"),
-    ("lgpl-2.1", "general public", r"gnu (?:lesser|library) general public licen[cs]e,? v(?:ersion)? ?2(?:\.[01])?", r"gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1"),
-    ("lgpl-3.0", "general public", r"gnu lesser general public licen[cs]e(?:,? v(?:ersion)? ?3(?:\.0)?)?", r"gnu\.org/licenses/lgpl(?:-3\.0)?"),
-    ("lppl-1.3c", "latex", r"latex project public licen[cs]e", r"latex-project\.org/lppl"),
-    ("mit", "mit", r"(?:the )?mit licen[cs]e|mit/x11 licen[cs]e", r"opensource\.org/licenses?/mit"),
-    ("mit-0", "attribution", r"mit no attribution(?: licen[cs]e)?", r"spdx\.org/licenses/mit-0"),
-    ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e,?(?: v(?:ersion|\.)?)? ?1\.1", r"mozilla\.org/mpl/1\.1"),
-    ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e(?:,?(?: v(?:ersion|\.)?)? ?2(?:\.0)?)?", r"mozilla\.org/(?:en-us/)?mpl/2\.0"),
-    ("ms-pl", "microsoft", r"microsoft public licen[cs]e", r"opensource\.org/licenses?/ms-pl"),
-    ("ms-rl", "microsoft", r"microsoft reciprocal licen[cs]e", r"opensource\.org/licenses?/ms-rl"),
-    ("ncsa", "illinois", r"university of illinois/ncsa open source licen[cs]e", r"opensource\.org/licenses?/ncsa"),
-    ("odbl-1.0", "database", r"open (?:data commons open )?database licen[cs]e", r"opendatacommons\.org/licenses/odbl"),
-    ("ofl-1.1", "font", r"(?:sil )?open font licen[cs]e", r"scripts\.sil\.org/ofl"),
-    ("openssl", "openssl", r"openssl licen[cs]e", r"openssl\.org/source/license"),
-    ("osl-3.0", "open software", r"open software licen[cs]e", r"opensource\.org/licenses?/osl-3\.0"),
-    ("php-3.01", "php", r"php licen[cs]e", r"php\.net/license"),
-    ("postgresql", "postgresql", r"postgresql licen[cs]e", r"opensource\.org/licenses?/postgresql"),
-    ("python-2.0", "python", r"python software foundation licen[cs]e", r"docs\.python\.org/[^ ]*license"),
-    ("ruby", "ruby", r"ruby'?s? licen[cs]e", r"ruby-lang\.org/[^ ]*license"),
-    ("sspl-1.0", "server side", r"server side public licen[cs]e", r"mongodb\.com/licensing/server-side-public-license"),
+    ("ecl-2.0", "educational community licen", r"educational community licen[cs]e", r"opensource\.org/licenses?/ecl-2\.0"),
+    ("epl-1.0", "eclipse licen", r"eclipse public licen[cs]e,?(?: -)?(?: v(?:ersion)?)? ?1(?:\.0)?", r"eclipse\.org/legal/epl-v10"),
+    ("epl-2.0", "eclipse licen", r"eclipse public licen[cs]e,?(?: -)?(?: v(?:ersion)?)? ?2(?:\.0)?", r"eclipse\.org/legal/epl-(?:v20|2\.0)"),
+    ("eupl-1.2", "european union licen", r"european union public licen[cs]e", r"joinup\.ec\.europa\.eu/[^ ]*eupl"),
+    ("gfdl-1.3", "gnu documentation licen", r"gnu free documentation licen[cs]e", r"gnu\.org/(?:licenses/fdl|copyleft/fdl)"),
+    ("gpl-1.0", "gnu general public licen", r"gnu general public licen[cs]e,? v(?:ersion)? ?1(?:\.0)?", r"gnu\.org/licenses/(?:old-licenses/)?gpl-1\.0"),
+    ("gpl-2.0", "gnu general public licen", r"gnu general public licen[cs]e,? v(?:ersion)? ?2(?:\.0)?", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
+    ("gpl-3.0", "gnu general public licen", r"gnu general public licen[cs]e,? v(?:ersion)? ?3(?:\.0)?", r"gnu\.org/licenses/gpl(?:-3\.0)?"),
+    ("isc", "isc licen", r"isc licen[cs]e", r"opensource\.org/licenses?/isc"),
+    ("lgpl-2.1", "gnu general public licen", r"gnu (?:lesser|library) general public licen[cs]e,? v(?:ersion)? ?2(?:\.[01])?", r"gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1"),
+    ("lgpl-3.0", "gnu general public licen", r"gnu lesser general public licen[cs]e(?:,? v(?:ersion)? ?3(?:\.0)?)?", r"gnu\.org/licenses/lgpl(?:-3\.0)?"),
+    ("lppl-1.3c", "latex licen", r"latex project public licen[cs]e", r"latex-project\.org/lppl"),
+    ("mit", "mit licen", r"(?:the )?mit licen[cs]e|mit/x11 licen[cs]e", r"opensource\.org/licenses?/mit"),
+    ("mit-0", "mit attribution", r"mit no attribution(?: licen[cs]e)?", r"spdx\.org/licenses/mit-0"),
+    ("mpl-1.1", "mozilla licen", r"mozilla public licen[cs]e,?(?: v(?:ersion|\.)?)? ?1\.1", r"mozilla\.org/mpl/1\.1"),
+    ("mpl-2.0", "mozilla licen", r"mozilla public licen[cs]e(?:,?(?: v(?:ersion|\.)?)? ?2(?:\.0)?)?", r"mozilla\.org/(?:en-us/)?mpl/2\.0"),
+    ("ms-pl", "microsoft licen", r"microsoft public licen[cs]e", r"opensource\.org/licenses?/ms-pl"),
+    ("ms-rl", "microsoft licen", r"microsoft reciprocal licen[cs]e", r"opensource\.org/licenses?/ms-rl"),
+    ("ncsa", "illinois licen", r"university of illinois/ncsa open source licen[cs]e", r"opensource\.org/licenses?/ncsa"),
+    ("odbl-1.0", "database licen", r"open (?:data commons open )?database licen[cs]e", r"opendatacommons\.org/licenses/odbl"),
+    ("ofl-1.1", "font licen", r"(?:sil )?open font licen[cs]e", r"scripts\.sil\.org/ofl"),
+    ("openssl", "openssl licen", r"openssl licen[cs]e", r"openssl\.org/source/license"),
+    ("osl-3.0", "open software licen", r"open software licen[cs]e", r"opensource\.org/licenses?/osl-3\.0"),
+    ("php-3.01", "php licen", r"php licen[cs]e", r"php\.net/license"),
+    ("postgresql", "postgresql licen", r"postgresql licen[cs]e", r"opensource\.org/licenses?/postgresql"),
+    ("python-2.0", "python foundation licen", r"python software foundation licen[cs]e", r"docs\.python\.org/[^ ]*license"),
+    ("ruby", "ruby licen", r"ruby'?s? licen[cs]e", r"ruby-lang\.org/[^ ]*license"),
+    ("sspl-1.0", "server side licen", r"server side public licen[cs]e", r"mongodb\.com/licensing/server-side-public-license"),
     ("unlicense", "unlicense", r"(?:the )?unlicense", r"unlicense\.org"),
-    ("upl-1.0", "universal permissive", r"universal permissive licen[cs]e", r"oss\.oracle\.com/licenses/upl"),
-    ("wtfpl", "want to", r"do what the f[^ ]{3} you want to public licen[cs]e", r"wtfpl\.net"),
-    ("zlib", "zlib", r"zlib(?:/libpng)? licen[cs]e", r"zlib\.net/zlib_license"),
-    ("zpl-2.1", "zope", r"zope public licen[cs]e", r"opensource\.org/licenses?/zpl-2\.1"),
+    ("upl-1.0", "universal permissive licen", r"universal permissive licen[cs]e", r"oss\.oracle\.com/licenses/upl"),
+    ("wtfpl", "want to licen", r"do what the f[^ ]{3} you want to public licen[cs]e", r"wtfpl\.net"),
+    ("zlib", "zlib licen", r"zlib(?:/libpng)? licen[cs]e", r"zlib\.net/zlib_license"),
+    ("zpl-2.1", "zope licen", r"zope public licen[cs]e", r"opensource\.org/licenses?/zpl-2\.1"),
 ]
-# Label, keyword, and a sentence that only this licence's own text has.
+# Label, keywords, and a sentence that only this licence's own text has.
 SENTENCES = [
     ("apache-2.0", "compliance", r"you may not use this file except in compliance with the licen[cs]e"),
     ("bsd-2-clause", "redistributions", r"redistributions of source code must retain the above copyright notice"),
@@ -101,35 +103,48 @@ SENTENCES = [
 
 
 def rules() -> list[tuple[str, str, str, int]]:
-    """All rules as (label, keyword, pattern, priority), the surest kind of evidence first.
+    """All rules as (label, keywords, pattern, priority), the surest kind of evidence first.
 
     A licence has four rules: its tag in a file header, its link, a statement that
     a work is under it, and its bare name.
     """
-    found = [(label, keyword, sentence, 90) for label, keyword, sentence in SENTENCES]
-    for label, keyword, name, link in LICENCES:
+    found = [(label, keywords, sentence, 90) for label, keywords, sentence in SENTENCES]
+    for label, keywords, name, link in LICENCES:
+        host = link.split("/")[0].replace("\\", "") + (" licen" if "licen" in link and "|" not in link else "")
         found += [
-            (label, "spdx", rf"spdx-license-identifier:\s*{label.replace('.', '[.]')}(?:-only|-or-later)?(?![\w.-])", 100),
-            (label, "/", rf"(?:https?://)?(?:www\.)?{link}", 95),
-            (label, keyword, rf"(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?(?:{name})", 80),
-            (label, keyword, rf"(?<!\w)(?:{name})(?!\w)", 60),
+            (label, "spdx-license-identifier", rf"spdx-license-identifier:\s*{label.replace('.', '[.]')}(?:-only|-or-later)?(?![\w.-])", 100),
+            (label, host, rf"(?:https?://)?(?:www\.)?{link}", 95),
+            (label, keywords, rf"(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?(?:{name})", 80),
+            (label, keywords, rf"(?<!\w)(?:{name})(?!\w)", 60),
         ]
     return sorted(found, key=lambda rule: -rule[3])
 
 
-RULE = "array<struct<label:string,keyword:string,pattern:string,priority:int>>"
+def least_keywords(keywords: list[str]) -> list[str]:
+    """A few words, of which every text has one that has all the keywords of any rule."""
+    left, chosen = [set(words.split()) for words in keywords], []
+    while left:
+        uses = Counter(word for words in left for word in words)
+        chosen.append(max(sorted(uses), key=lambda word: (uses[word], len(word))))
+        left = [words for words in left if chosen[-1] not in words]
+    return chosen
+
+
+RULE = "array<struct<label:string,keywords:array<string>,pattern:string,priority:int>>"
 
 
 def detections(text: Column) -> Column:
     """Licences in a text: array<struct<start, end, label, priority>>, contained places suppressed."""
-    table = F.array(*[
-        F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(f"(?i){pattern}").alias("pattern"),
-                 F.lit(priority).alias("priority"))
-        for label, keyword, pattern, priority in rules()
-    ])
-
-    def places(lowered: Column) -> Column:
-        tried = F.filter(table, lambda rule: F.contains(lowered, rule["keyword"]))
+    constant = lambda value, kind: F.from_json(F.lit(json.dumps(value)), kind)
+    table = constant([
+        {"label": label, "keywords": keywords.split(), "pattern": f"(?i){pattern}", "priority": priority}
+        for label, keywords, pattern, priority in rules()
+    ], RULE)
+    known = constant(sorted({word for _, keywords, *_ in rules() for word in keywords.split()}), "array<string>")
+    least = constant(least_keywords([keywords for _, keywords, *_ in rules()]), "array<string>")
+
+    def places(present: Column) -> Column:
+        tried = F.filter(table, lambda rule: F.forall(rule["keywords"], lambda word: F.array_contains(present, word)))
         return F.flatten(F.transform(tried, lambda rule: F.transform(match_spans(text, rule["pattern"]), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), rule["label"].alias("label"), rule["priority"].alias("priority")))))
 
@@ -139,7 +154,9 @@ def detections(text: Column) -> Column:
             (size(a) > size(b)) | (a["priority"] > b["priority"]))
         return F.array_sort(F.array_distinct(F.filter(found, lambda s: ~F.exists(found, lambda other: covers(other, s)))))
 
-    return let(let(F.lower(text), places), outermost)
+    present = let(F.lower(text), lambda lowered: F.when(
+        F.exists(least, lambda word: F.contains(lowered, word)), F.filter(known, lambda word: F.contains(lowered, word))))
+    return let(let(F.coalesce(present, F.array().cast("array<string>")), places), outermost)
 
 
 def licence_mentions(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,10 +173,9 @@ def licence_mentions(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     word_count = lambda part: F.regexp_count(part, F.lit(f"{WORD}++")).cast("bigint")
     phrases = "|".join(phrase.replace(" ", GAP) for phrase in BASE_PHRASES)
     phrase = rf"(?i)(?<!{WORD})(?:{phrases})(?!{WORD})"
-    likely = text.rlike(ANY_LICENCE)
     rows = docs.select(
         F.col(id_col), text.alias("text"), word_count(text).alias("n_words"),
-        F.when(likely, match_spans(text, phrase)).alias("base"), F.when(likely, detections(text)).alias("detections"),
+        match_spans(text, phrase).alias("base"), detections(text).alias("detections"),
     )
     position = lambda span: word_count(F.substring("text", F.lit(1), span["start"].cast("int")))
     label = F.create_map(*[F.lit(x) for pair in BASE_PHRASES.items() for x in pair])

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+from re import _parser as regex_parser
 
 from pyspark.sql import functions as F
 
@@ -116,3 +117,42 @@ def test_longer_names_suppress_what_they_contain(spark):
     texts = ["under the GNU Lesser General Public License v3", "SPDX-License-Identifier: MIT", "Mozilla Public License 2.0 and the zlib license"]
     rows = licences.licence_mentions(table(spark, texts)).orderBy("doc_id").collect()
     assert [r.labels for r in rows] == ["lgpl-3.0", "mit", "mpl-2.0,zlib"]
+
+
+def shortest_match(pattern, last=False):
+    """A text that a pattern matches, of the first or the last alternatives, with optional parts left out."""
+    def text(parts):
+        return "".join(map(part, parts))
+
+    def part(node):
+        kind, value = str(node[0]), node[1]
+        if kind == "LITERAL":
+            return chr(value)
+        if kind == "NOT_LITERAL":
+            return "x"
+        if kind == "CATEGORY":
+            return " "
+        if kind == "IN":
+            return "x" if str(value[0][0]) == "NEGATE" else part(value[-1 if last else 0])
+        if kind == "BRANCH":
+            return text(value[1][-1 if last else 0])
+        if kind == "SUBPATTERN":
+            return text(value[-1])
+        if kind in ("MAX_REPEAT", "MIN_REPEAT"):
+            return text(value[2]) * value[0]
+        assert kind == "ASSERT_NOT", kind
+        return ""
+
+    return text(regex_parser.parse(pattern))
+
+
+def test_every_licence_rule_finds_a_text_with_nothing_else(spark):
+    cases = [(label, shortest_match(pattern, last)) for label, _, pattern, _ in licences.rules() for last in (False, True)]
+    cases += [
+        ("bsd-3-clause", "Released under BSD 3-Clause."), ("cc0-1.0", "Released under CC0 1.0 Universal"),
+        ("mpl-2.0", "https://www.mozilla.org/MPL/2.0/"),
+        ("bsd-3-clause", "Neither the name of the author may be used to endorse or promote products"),
+    ]
+    rows = licences.licence_mentions(table(spark, [text for _, text in cases])).collect()
+    missed = [cases[r.doc_id] for r in rows if cases[r.doc_id][0] not in r.labels.split(",")]
+    assert len(rows) == len(cases) and not missed
