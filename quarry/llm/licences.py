@@ -20,6 +20,9 @@ from quarry.llm.common import let, match_spans
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SPACE = r"[\s\p{Z}]"
+# White space; after a line break also the marks that start a comment line.
+BLANK = rf"(?:{SPACE}++(?:(?<=[\r\n]{SPACE}{{0,20}})[*#/;%!>|-]{{1,3}}+{SPACE}*+)*+)"
 BASE_PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -84,6 +87,14 @@ LICENCES = [
     ("zlib", "zlib licen", r"zlib(?:/libpng)? licen[cs]e", r"zlib\.net/zlib_license"),
     ("zpl-2.1", "zope licen", r"zope public licen[cs]e", r"opensource\.org/licenses?/zpl-2\.1"),
 ]
+# Label, keywords and pattern of the short names of Creative Commons licences.
+SHORT_NAMES = [
+    (label, f"cc by {' '.join(parts)}", f"cc[- ]by[- ]{'[- ]'.join(parts)}{other}(?:[- ][1-4]\\.[0-9])?(?!\\w)")
+    for label, parts, other in [
+        ("cc-by-nc", ["nc"], "(?![- ](?:sa|nd))"), ("cc-by-nc-nd", ["nc", "nd"], ""), ("cc-by-nc-sa", ["nc", "sa"], ""),
+        ("cc-by-nd", ["nd"], ""), ("cc-by-sa", ["sa"], ""),
+    ]
+]
 # Label, keywords, and a sentence that only this licence's own text has.
 SENTENCES = [
     ("apache-2.0", "compliance", r"you may not use this file except in compliance with the licen[cs]e"),
@@ -106,20 +117,28 @@ def rules() -> list[tuple[str, str, str, int]]:
     """All rules as (label, keywords, pattern, priority), the surest kind of evidence first.
 
     A licence has four rules: its tag in a file header, its link, a statement that
-    a work is under it, and its bare name.
+    a work is under it, and its bare name. A blank in a pattern stands for ``BLANK``.
     """
     found = [(label, keywords, sentence, 90) for label, keywords, sentence in SENTENCES]
-    for label, keywords, name, link in LICENCES:
+    for label, _, _, link in LICENCES:
         host = link.split("/")[0].replace("\\", "") + (" licen" if "licen" in link and "|" not in link else "")
         found += [
             (label, "spdx-license-identifier", rf"spdx-license-identifier:\s*{label.replace('.', '[.]')}(?:-only|-or-later)?(?![\w.-])", 100),
             (label, host, rf"(?:https?://)?(?:www\.)?{link}", 95),
+        ]
+    for label, keywords, name in [*(licence[:3] for licence in LICENCES), *SHORT_NAMES]:
+        found += [
             (label, keywords, rf"(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?(?:{name})", 80),
             (label, keywords, rf"(?<!\w)(?:{name})(?!\w)", 60),
         ]
     return sorted(found, key=lambda rule: -rule[3])
 
 
+def wrapped(pattern: str) -> str:
+    """The pattern with each blank matching a line break too, as in wrapped text and comments."""
+    return pattern.replace("[^ ]", r"\S").replace("[- ]", "(?:-| )").replace(" ", BLANK)
+
+
 def least_keywords(keywords: list[str]) -> list[str]:
     """A few words, of which every text has one that has all the keywords of any rule."""
     left, chosen = [set(words.split()) for words in keywords], []
@@ -137,7 +156,7 @@ def detections(text: Column) -> Column:
     """Licences in a text: array<struct<start, end, label, priority>>, contained places suppressed."""
     constant = lambda value, kind: F.from_json(F.lit(json.dumps(value)), kind)
     table = constant([
-        {"label": label, "keywords": keywords.split(), "pattern": f"(?i){pattern}", "priority": priority}
+        {"label": label, "keywords": keywords.split(), "pattern": f"(?i){wrapped(pattern)}", "priority": priority}
         for label, keywords, pattern, priority in rules()
     ], RULE)
     known = constant(sorted({word for _, keywords, *_ in rules() for word in keywords.split()}), "array<string>")

@@ -128,6 +128,8 @@ def shortest_match(pattern, last=False):
         kind, value = str(node[0]), node[1]
         if kind == "LITERAL":
             return chr(value)
+        if kind == "RANGE":
+            return chr(value[0])
         if kind == "NOT_LITERAL":
             return "x"
         if kind == "CATEGORY":
@@ -156,3 +158,18 @@ def test_every_licence_rule_finds_a_text_with_nothing_else(spark):
     rows = licences.licence_mentions(table(spark, [text for _, text in cases])).collect()
     missed = [cases[r.doc_id] for r in rows if cases[r.doc_id][0] not in r.labels.split(",")]
     assert len(rows) == len(cases) and not missed
+
+
+def test_wrapped_licence_texts_and_short_names(spark):
+    cases = [
+        ("gpl-3.0", "either version 3 of the License, or\n(at your option) any later version."),
+        ("gpl-3.0", " * either version 3 of the License, or\r\n *\r\n * (at your option) any later version."),
+        ("lgpl-3.0", "# under the GNU Lesser General Public\n# License"), ("lgpl-3.0", "GNU\u00a0Lesser  General\tPublic License"),
+        ("cc-by,cc-by-nc", "Licensed under CC BY-NC 4.0."), ("cc-by,cc-by-sa", "CC-BY-SA-3.0"), ("cc-by,cc-by-nd", "cc by-nd"),
+        ("cc-by,cc-by-nc-sa", "CC BY-NC-SA 4.0"), ("cc-by,cc-by-nc-nd", "(CC BY-NC\nND)"), ("cc-by", "CC BY"),
+    ]
+    rows = licences.licence_mentions(table(spark, [text for _, text in cases])).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == [labels for labels, _ in cases]
+    every = [(label, shortest_match(pattern).replace(" ", "\n// ")) for label, _, pattern, _ in licences.rules()]
+    rows = licences.licence_mentions(table(spark, [text for _, text in every])).collect()
+    assert not [every[r.doc_id] for r in rows if every[r.doc_id][0] not in r.labels.split(",")]
