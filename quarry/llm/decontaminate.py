@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORDS = re.compile(r"[^\W_]+")
 BLOCK_CHARS = 2_000_000
 
-Item = tuple[int, str]
+Item = tuple[int | None, str]
 
 
 def normal_form(text: str | None) -> str:
@@ -62,13 +62,13 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
 
 
 class ItemFinder:
-    """Finds the items of one block in texts; built once per task."""
+    """Finds the items of one block in texts, each known by its position in the block; built once per task."""
 
     def __init__(self, items: list[Item], error_rate: float):
-        self.items = {key: text for key, text in items}
-        self.budget = {key: int(len(text) * error_rate) for key, text in items}
+        self.items = [text for _, text in items]
+        self.budget = [int(len(text) * error_rate) for text in self.items]
         pieces: dict[str, list[tuple[int, int]]] = {}
-        for key, text in self.items.items():
+        for key, text in enumerate(self.items):
             count = self.budget[key] + 1
             cuts = [len(text) * i // count for i in range(count + 1)]
             for a, b in zip(cuts, cuts[1:]):
@@ -79,7 +79,7 @@ class ItemFinder:
         self.automaton.make_automaton()
 
     def find(self, text: str) -> dict[int, tuple[int, int, int]]:
-        """Per contained item: (distance, start, end) of its best place in a text in normal form."""
+        """Per contained item's position: (distance, start, end) of its best place in a text in normal form."""
         found: dict[int, tuple[int, int, int]] = {}
         checked: dict[int, int] = {}
         for last, (length, places) in self.automaton.iter(text) if self.items else ():
@@ -103,11 +103,12 @@ class ItemFinder:
 
 
 def item_blocks(
-    items: DataFrame, id_col: str, text_col: str, min_chars: int, block_chars: int = BLOCK_CHARS
+    items: DataFrame, id_col: str | None, text_col: str, min_chars: int, block_chars: int = BLOCK_CHARS
 ) -> Iterator[list[Item]]:
-    """Items in normal form, in blocks of about ``block_chars`` characters."""
+    """Items in normal form, in blocks of about ``block_chars`` characters; their ids are null without ``id_col``."""
     block, size = [], 0
-    for key, text in items.select(F.col(id_col).cast("bigint"), text_col).where(F.col(id_col).isNotNull()).toLocalIterator():
+    key_col = F.col(id_col) if id_col else F.lit(None)
+    for key, text in items.select(key_col.cast("bigint"), text_col).toLocalIterator():
         text = normal_form(text)
         if len(text) >= min_chars:
             block.append((key, text))
@@ -134,9 +135,9 @@ def contaminated(
 
     Returns ``id_col``, ``item_id``, ``distance`` (edits), ``first_word`` and
     ``last_word`` (word positions from 0). Repeated rows are reported each. Null or empty
-    texts contain nothing; items without an id or shorter than ``min_chars`` in normal
-    form are too common to tell a leak and are not looked for. A repeated item id
-    stands for its last text.
+    texts contain nothing; items shorter than ``min_chars`` in normal form are too common
+    to tell a leak and are not looked for. Item ids may repeat or be null: every item is
+    looked for by itself, and its id is only reported.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     names = ["id", "item_id", "distance", "first_word", "last_word"]
@@ -147,10 +148,11 @@ def contaminated(
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def find(batches: Batches) -> Iterator[pa.RecordBatch]:
-            finder = ItemFinder(shared.value, error_rate)
+            own = shared.value
+            finder = ItemFinder(own, error_rate)
             for part in in_slices(batches):
                 hits = [
-                    (key, item, distance, text.count(" ", 0, start + 1), text.count(" ", 0, end))
+                    (key, own[item][0], distance, text.count(" ", 0, start + 1), text.count(" ", 0, end))
                     for key, text in zip(part.column(0).to_pylist(), map(normal_form, part.column(1).to_pylist()))
                     for item, (distance, start, end) in finder.find(text).items()
                 ]
@@ -169,13 +171,12 @@ def without_items(
     items: DataFrame,
     *,
     text_col: str = "text",
-    item_id_col: str = "item_id",
     item_text_col: str = "text",
     error_rate: float = 0.05,
     min_chars: int = 20,
 ) -> DataFrame:
     """The documents that contain none of the items, all columns kept."""
-    for block in item_blocks(items, item_id_col, item_text_col, min_chars):
+    for block in item_blocks(items, None, item_text_col, min_chars):
         docs = docs.where(~_contains_any(docs, block, error_rate)(F.col(text_col)))
     return docs
 

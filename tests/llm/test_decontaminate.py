@@ -58,3 +58,14 @@ def test_edited_items_match_brute_force(spark, monkeypatch):
     assert all(texts[r.doc_id][r.first_word:r.last_word + 1] == plain(wanted[r.item_id]).split() for r in exact)
     clean = {r.doc_id for r in decontaminate.without_items(table, benchmark).collect()}
     assert clean == {d[0] for d in docs} - {doc_id for doc_id, _ in expected}
+
+
+def test_items_with_equal_or_no_ids_are_all_looked_for(spark):
+    rng = random.Random(5)
+    items = [(1, prose(rng, 12)), (1, prose(rng, 12)), (None, prose(rng, 12)), (None, prose(rng, 12))]
+    docs = [(i, f"{prose(rng, 30)} {text} {prose(rng, 30)}", "en", "a", 0) for i, (_, text) in enumerate(items)]
+    table = spark.createDataFrame([*docs, (9, prose(rng, 60), "en", "a", 0)], SCHEMA)
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontaminate.contaminated(table, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(0, 1, 0), (1, 1, 0), (2, None, 0), (3, None, 0)}
+    assert [r.doc_id for r in decontaminate.without_items(table, benchmark.select("text")).collect()] == [9]
