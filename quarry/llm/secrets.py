@@ -25,7 +25,7 @@ BASE_KINDS = {
 }
 # Further formats that issuers give their credentials.
 ISSUED_KINDS = {
-    "private_key": r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----",
+    "private_key": r"-----BEGIN (?:[A-Z ]* )?PRIVATE KEY-----",
     "web_token": r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}",
     "code_host_token": r"\bgh[opsur]_[A-Za-z0-9]{36,}",
     "chat_token": r"\bxox[abprs]-[A-Za-z0-9-]{10,}",
