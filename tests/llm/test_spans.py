@@ -173,3 +173,14 @@ def test_wrapped_licence_texts_and_short_names(spark):
     every = [(label, shortest_match(pattern).replace(" ", "\n// ")) for label, _, pattern, _ in licences.rules()]
     rows = licences.licence_mentions(table(spark, [text for _, text in every])).collect()
     assert not [every[r.doc_id] for r in rows if every[r.doc_id][0] not in r.labels.split(",")]
+
+
+def test_very_long_runs_of_one_kind(spark):
+    """Made-up texts that lead patterns astray: each must still be read in one go."""
+    texts = ["-----BEGIN " + "CAPITAL " * 100_000, "7" * 1_000_000, "1." * 20_000, "+1" + "(" * 500_000, "a" * 500_000 + "@",
+             "password " * 50_000, "-----BEGIN RSA PRIVATE KEY-----", "me@a" + ".b" * 200_000]
+    docs = table(spark, texts)
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in secrets.secrets(docs).collect()}
+    assert found[6] == [("private_key", 0, 31)] and found[0] == []
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.personal_data(docs).collect()}
+    assert spans[7] == [("email", 0, 400_004)] and spans[1] == [] and len(spans[2]) == 5_000
