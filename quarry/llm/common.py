@@ -5,8 +5,11 @@ from __future__ import annotations
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,3 +119,13 @@ def joined_spans(spans: Column) -> Column:
 
 def count_of_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+
+def in_sized_slices(batches: Batches, column: int, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Slices of Arrow batches whose texts take about ``size`` bytes together; a longer text stands alone or last."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size)) + 1
+        for start, stop in pairwise([0, *edges.tolist(), batch.num_rows]):
+            if start < stop:
+                yield batch.slice(start, stop - start)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    decontaminate, language_id, licences, line_dedup, packing, personal_data, quality, secrets, simhash, toxicity,
+    collocations, decontaminate, language_id, licences, line_dedup, packing, personal_data, quality, secrets, simhash, toxicity,
 )
 from quarry.llm.common import crc32_of_id, read_documents
 
@@ -86,3 +86,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality statistics and verdict per document."""
     docs = read_documents(spark, data_dir)
     return quality.quality(docs, quality.train(docs))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two or three words that belong together most surely."""
+    return collocations.collocations(read_documents(spark, data_dir))
