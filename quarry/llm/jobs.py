@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    collocations, decontaminate, language_id, licences, line_dedup, packing, personal_data, quality, secrets, simhash, toxicity,
+    collocations, decontaminate, language_id, licences, line_dedup, packing, page_text, personal_data, quality, secrets, simhash, toxicity,
 )
 from quarry.llm.common import crc32_of_id, read_documents
 
@@ -91,3 +91,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's phrases of two or three words that belong together most surely."""
     return collocations.collocations(read_documents(spark, data_dir))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, found by its host's template."""
+    return page_text.page_texts(read_documents(spark, data_dir, "pages"))
