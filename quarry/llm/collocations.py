@@ -31,9 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LONGEST = 3
 ID_BITS = 21  # three word ids fill one 63-bit key
 FULL_CONTAINER = 65_536
-MOST_PHRASES = 2_000_000  # per task, before subtrees are spilled
+MOST_PHRASES = 1_000_000  # per task, before subtrees are spilled
 TOKENS_AT_ONCE = 500_000
-PART_CHARS = 8_000_000
+PART_CHARS = 4_000_000
 # Marks that end a piece become full stops of their own; A-Z become lower case.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes.maketrans(ENDS + bytes(range(65, 91)), b"." * len(ENDS) + bytes(range(97, 123)))
@@ -175,7 +175,7 @@ def phrase_counts(docs: DataFrame, *, text_col: str, lang_col: str, least: int)
 
     def merge(key: tuple, runs: pa.Table) -> pa.Table:
         language = key[0].as_py()
-        phrases = pa.concat_arrays([pa.array(run.split(b"\n"), pa.binary()) for run in runs["phrases"].to_pylist()])
+        phrases = pc.list_flatten(pc.split_pattern(runs["phrases"], "\n")).combine_chunks()
         counts = np.concatenate([np.frombuffer(run, "<i8") for run in runs["counts"].to_pylist()])
         total = pa.table({"phrase": phrases, "f": counts}).group_by("phrase").aggregate([("f", "sum")])
         often = total.filter(pc.greater_equal(total["f_sum"], least))
