@@ -90,11 +90,13 @@ def pieces(
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     schema = pa.schema([("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids_crc32", pa.int64())])
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    # A broadcast value stays with its worker process, so words that one task met serve the next ones.
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        words = WordIds(shared.value)
+        kept = shared.value
+        words = kept["words"] = kept.get("words") or WordIds(kept["tokenizer"])
         for part in in_slices(batches):
             out = []
             for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
