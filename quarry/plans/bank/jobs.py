@@ -12,13 +12,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.bank import quality, warehouse as wh
+from quarry.operators.running import in_blocks
+from quarry.plans.bank import history, quality, warehouse as wh
 from quarry.session import configure
 from quarry.sources.sinks import (
-    current_version,
     ensure_layer,
-    publish_version,
-    read_version,
     save_table,
     save_table_counted,
 )
@@ -108,35 +106,20 @@ def bank_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
-def _version_id(ts) -> str:
-    return ts.strftime("%Y%m%dT%H%M%S%f")
-
-
 def scd2_apply_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every customer load that the current Type 2 dimension has not seen, oldest first.
+    """Apply every customer load that the stored Type 2 dimension has not seen.
 
-    If the dimension has never been published, it is first built from every
-    load before the newest one. Each load is then applied and the result
-    published as a new version (written in full, then switched to), so a run that stops
-    halfway goes on from the last load it finished. A rerun finds no load left and changes nothing.
+    A new store starts with all loads before the newest one. Only buckets with new or changed
+    customers are written again; a rerun finds no load left and changes nothing.
     """
     raw = _raw(spark, data_dir, "bank_customers")
     # The dimension's state belongs to one raw source.
-    name = f"dim_customer_incremental_{hashlib.md5(data_dir.encode()).hexdigest()[:10]}"
-    loads = [row.loaded_at for row in raw.select("loaded_at").distinct().orderBy("loaded_at").collect()]
-    if not loads:  # the dimension is empty
-        return wh.dim_customer_scd2(raw)
-    version = current_version(spark, "warehouse", name)
-    if version is None:
-        version = _version_id(loads[-2]) if len(loads) > 1 else ""
-        base = wh.dim_customer_scd2(raw.where(F.col("loaded_at") < F.lit(loads[-1])))
-        publish_version(base, "warehouse", name, version or "0-empty")
-    current = read_version(spark, "warehouse", name, version or "0-empty")
-    for load in loads:
-        if _version_id(load) > version:  # ids sort by time
-            applied = wh.scd2_apply(current, raw.where(F.col("loaded_at") == F.lit(load)))
-            current = publish_version(applied, "warehouse", name, _version_id(load))
-    return current
+    name = f"dim_customer_history_{hashlib.md5(data_dir.encode()).hexdigest()[:10]}"
+    if not history.is_stored(spark, "warehouse", name):
+        newest = raw.agg(F.max("loaded_at")).first()[0]
+        history.apply_loads(raw.where(F.col("loaded_at") < F.lit(newest)), "warehouse", name)
+    history.apply_loads(raw, "warehouse", name)
+    return history.read_history(spark, "warehouse", name)
 
 
 def transaction_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,3 +160,13 @@ def bank_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bank_orphan_audit(
         *[_raw(spark, data_dir, t) for t in ("bank_customers", "bank_accounts", "bank_txns")]
     )
+
+
+def transaction_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed transactions numbered in time order, with the running total of their amounts.
+
+    The transactions are written in ranges of that order first, which fixes the ranges' borders.
+    """
+    staged = wh.stage_transactions(_raw(spark, data_dir, "bank_txns"))
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return wh.transaction_journal(save_table(in_blocks(staged, wh.journal_order(), blocks), "staging", "journal_entries"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import date_key, stable_key
 from quarry.operators.keyed import attach_per_key, first_per_key
+from quarry.operators.running import running_totals
 
 OPEN_END = "9999-12-31 23:59:59"
 TRACKED = ["full_name", "city", "segment"]
@@ -312,3 +313,19 @@ def account_monthly_statement(staged_txns: DataFrame, staged_accounts: DataFrame
         (F.col("closing_balance") - F.when(quiet, F.lit(0)).otherwise(moved)).cast("decimal(38,2)").alias("opening_balance"),
         *[or_none(name, "decimal(28,2)") for name in ("money_in", "money_out", "fees")], "closing_balance",
     )
+
+
+def journal_order() -> list[F.Column]:
+    """By time; transactions without one come last."""
+    return [F.asc_nulls_last("txn_timestamp"), F.asc("transaction_id")]
+
+
+def transaction_journal(in_order: DataFrame) -> DataFrame:
+    """Journal entries numbered without gaps, with the running total of all amounts.
+
+    ``in_order`` holds staged transactions dealt into ``block``s by ``journal_order``.
+    """
+    entries = running_totals(in_order, [], "block", journal_order(), {"entry_no": F.lit(1), "running_total": F.col("amount")})
+    return entries.select(
+        "entry_no", "transaction_id", "account_number", "txn_timestamp", "amount",
+        F.coalesce("running_total", F.lit(0)).cast("decimal(38,2)").alias("running_total"))

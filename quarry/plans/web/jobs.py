@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.plans.web import products
+from quarry.plans.web import attribution, daily_load, products
 from quarry.plans.web import sessions as web
 from quarry.session import configure
 from quarry.sources.sinks import save_table
@@ -85,6 +88,24 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.approx_daily_visitors(_hits(spark, data_dir))
 
 
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per channel by first touch, last touch and equal shares."""
+    return attribution.channel_attribution(_sessions(spark, data_dir))
+
+
+def session_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sessions table from its first day on, a month of arrival dates in a step, and report each date.
+
+    The last date is applied a second time, as after a failure, and changes nothing.
+    """
+    hits, name = _hits(spark, data_dir), f"web_sessions_daily_{uuid.uuid4().hex}"
+    report = daily_load.load_by_date(hits, "staging", name, days_at_once=31)
+    last = hits.agg(F.to_date(F.max("received_at"))).first()[0]
+    if last is not None:
+        daily_load.apply_hits(hits.where(F.to_date("received_at") == F.lit(last)), "staging", name)
+    return report
+
+
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: sessions that view, cart and buy it, units and revenue."""
     return products.product_performance(*_product_tables(spark, data_dir))

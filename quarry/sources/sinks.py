@@ -8,7 +8,9 @@ session's warehouse folder, one catalog database per warehouse layer.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ def save_table(
     Each call writes to a location and a catalog table of its own; ``layer.name`` is a view
     that moves to the new version in one step once it is complete. Readers of an earlier version,
     and other jobs that write the same name, are not disturbed, and a write that fails leaves
-    the name as it was. Earlier versions stay until a retention job removes them.
+    the name as it was. Earlier versions stay until ``clear_replaced`` removes them.
 
     ``bucket_by``/``sort_by`` lay the table out for later joins on those keys:
     two tables bucketed the same way join without an exchange. Rows are dealt by bucket
@@ -60,6 +62,7 @@ def save_table(
             writer = writer.sortBy(*sort_by)
     writer.saveAsTable(f"`{layer}`.`{version}`")
     _switch(spark, layer, name, version)
+    _written.setdefault((layer, name), {})[version] = f"{location}/{name}__data/{version}"
     return spark.table(f"`{layer}`.`{version}`")
 
 
@@ -71,6 +74,69 @@ def _switch(spark: SparkSession, layer: str, name: str, version: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS SELECT * FROM `{layer}`.`{version}`")
 
 
+# Versions that this process wrote, with their folders, and how many readers hold a version.
+_written: dict[tuple[str, str], dict[str, str]] = {}
+_readers: Counter[str] = Counter()
+
+
+def _version_behind(spark: SparkSession, layer: str, name: str) -> str | None:
+    """The version that the view ``layer.name`` shows."""
+    if not spark.catalog.tableExists(f"`{layer}`.`{name}`"):
+        return None
+    text = spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").where("col_name = 'View Text'").first()
+    return text.data_type.split("`")[-2] if text else None
+
+
+@contextmanager
+def reading(spark: SparkSession, layer: str, name: str) -> Iterator[DataFrame]:
+    """The table's current version, which ``clear_replaced`` spares until the block ends."""
+    version = _version_behind(spark, layer, name)
+    _readers[version] += 1
+    try:
+        yield spark.table(f"`{layer}`.`{version}`")
+    finally:
+        _readers[version] -= 1
+
+
+def clear_replaced(spark: SparkSession, layer: str, name: str) -> list[str]:
+    """Remove replaced versions of ``layer.name``, files and catalog entries; returns their names.
+
+    Only versions that this process wrote itself go, and none that is open in ``reading``.
+    """
+    current = _version_behind(spark, layer, name)
+    written = _written.get((layer, name), {})
+    replaced = [version for version in written if version != current and not _readers[version]]
+    for version in replaced:
+        spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{version}`")
+        fs, folder = _fs(spark, written.pop(version))
+        fs.delete(folder, True)
+    return replaced
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A short text that depends on the rows and how often each occurs, but not on their order."""
+    fields = [field for c in df.columns for field in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    total = lambda *more: F.coalesce(F.sum(F.xxhash64(*more, *fields).cast("decimal(38,0)")), F.lit(0))
+    return "-".join(map(str, df.agg(F.count(F.lit(1)), total(), total(F.lit(1))).first()))
+
+
+def save_if_changed(
+    spark: SparkSession, layer: str, name: str, inputs: str, build: Callable[[], DataFrame],
+) -> tuple[bool, int]:
+    """Build ``layer.name`` unless it was built from the same ``inputs``; returns whether it was, and its rows.
+
+    ``inputs`` is the joint fingerprint of the tables behind it and is kept with the table.
+    """
+    full_name = f"`{layer}`.`{name}`"
+    if spark.catalog.tableExists(full_name):
+        kept = {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect()}
+        if kept.get("inputs") == inputs:
+            return False, int(kept["rows"])
+    _, rows = save_table_counted(build(), layer, name)
+    spark.sql(f"ALTER VIEW {full_name} SET TBLPROPERTIES ('inputs' = '{inputs}', 'rows' = '{rows}')")
+    return True, rows
+
+
 def create_table_if_absent(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Save ``df`` as ``layer.name`` only when that table does not exist yet (create-if-absent)."""
     spark = df.sparkSession
