@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.census import workbook as wb
+from quarry.plans.census import typed, workbook as wb
 from quarry.plans.geo.jobs import parsed_features
 from quarry.session import configure, warehouse_root
-from quarry.sources.sinks import save_files_counted
+from quarry.sources.sinks import clear_replaced, save_files_counted, save_table
 from quarry.sources.tables import read_table
 
 
@@ -77,6 +77,21 @@ def population_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return wb.population_map(wb.census_shares(_cells(spark, data_dir)), _features(spark, data_dir))
 
 
+def reproduction_vs_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly reproduction of the highlighted districts, the others and the whole province."""
+    return wb.reproduction_vs_province(highlight_series(spark, data_dir), _cells(spark, data_dir))
+
+
+def census_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each kind of sheet into a typed table, unreadable cells into a quarantine table, and report per sheet."""
+    cells = typed.typed_cells(_cells(spark, data_dir))
+    tables = {f"census_{sheet}": typed.typed_sheet(cells, sheet) for sheet in typed.SHEETS}
+    for name, table in (tables | {"census_quarantine": typed.quarantine(cells)}).items():
+        save_table(table, "staging", name)
+        clear_replaced(spark, "staging", name)
+    return typed.load_report(cells)
+
+
 def census_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the data behind the four dashboard panels and report their row counts.
 

@@ -298,3 +298,20 @@ def population_map(shares: DataFrame, features: DataFrame) -> DataFrame:
     return with_shapes(placed, shapes).select(
         "path", "district_ua", "cossacks", "total", "area_km2", "density",
         "total_position", "cossacks_position", "density_position", "geometry")
+
+
+def reproduction_vs_province(series: DataFrame, cells: DataFrame) -> DataFrame:
+    """Mean yearly reproduction of the highlighted districts and of the others, beside the province's own rate.
+
+    The province's rates are in the last marked column of its workbook's sheet.
+    """
+    mean = lambda which: F.avg(F.when(which, F.col("reproduction")))
+    years = series.groupBy("path", "year").agg(
+        mean(F.col("highlighted")).alias("highlighted_avg"), mean(~F.col("highlighted")).alias("other_avg"))
+    rates = sheet(cells, REPRODUCTION)
+    last = rates.where((F.col("row_idx") == 1) & (F.col("value") == RATE_MARK)).groupBy("path").agg(F.max("col_idx").alias("col_idx"))
+    named = rates.where((F.col("col_idx") == 0) & (F.col("row_idx") >= 2)).select("path", "row_idx", F.col("value").alias("year"))
+    province = rates.join(last, ["path", "col_idx"]).join(named, ["path", "row_idx"]).groupBy("path", "year").agg(
+        decimal_number(F.min_by("value", "row_idx")).alias("province_rate"))
+    matched = years["path"].eqNullSafe(province["path"]) & years["year"].eqNullSafe(province["year"])
+    return years.join(province, matched, "left").select(years["path"], years["year"], "highlighted_avg", "other_avg", "province_rate")

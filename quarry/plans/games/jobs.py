@@ -63,3 +63,13 @@ def game_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of positive and of negative reviews, per language."""
     return nested.review_words(_crawl(spark, data_dir))
+
+
+def genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games, reviews and positive share per genre."""
+    return nested.genre_ratings(_crawl(spark, data_dir))
+
+
+def review_reading_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hundred random reviews per language for people to read, the same on every run."""
+    return nested.reading_sample(nested.reviews_clean(_crawl(spark, data_dir)))

@@ -12,10 +12,10 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.scalars import parse_release_date
+from quarry.functions.scalars import parse_release_date, ratio
 from quarry.operators.keyed import first_per_key
 
 
@@ -208,3 +208,40 @@ def review_words(crawl: DataFrame) -> DataFrame:
         .agg(positive.alias("positive_reviews"), negative.alias("negative_reviews"),
              (positive / F.count(F.lit(1))).alias("positive_share"))
     )
+
+
+def genre_ratings(crawl: DataFrame) -> DataFrame:
+    """Games, reviews and positive share per genre; a game counts once under each genre that any of its records lists.
+
+    Reviews are totalled per game before they meet the genres, so a hot game is one row there.
+    """
+    genres = games_clean(crawl).select(F.col("game_id").alias("appid"), F.explode("genres").alias("genre")).where(
+        F.col("genre").isNotNull()).distinct()
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias(column)
+    return genres.join(_review_counts(crawl), "appid", "left").groupBy("genre").agg(
+        F.count(F.lit(1)).alias("games"), total("reviews"), total("positive_reviews")
+    ).withColumn("positive_share", ratio("positive_reviews", "reviews"))
+
+
+def reading_sample(reviews: DataFrame, per_language: int = 100, seed: int = 1) -> DataFrame:
+    """A repeatable random sample of ``per_language`` different reviews in each language, or all of fewer.
+
+    Each review draws a number by hash, and a language's lowest draws win. To find them, draws are
+    counted by their number of binary digits, at most 64 counts per language, which tells how
+    many digits the sample needs; only reviews within them, about twice the sample, are brought together.
+    """
+    columns = ["language", "game_id", "review_id", "review_text", "is_positive"]
+    fields = [field for c in columns for field in (F.col(c).isNull(), F.col(c))]
+    drawn = reviews.select(
+        *columns, F.shiftrightunsigned(F.xxhash64(F.lit(seed), *fields), 1).alias("draw"), F.xxhash64(*fields, F.lit(seed)).alias("tie"))
+    digits = F.length(F.bin("draw"))
+    counts = drawn.select("language", "draw", "tie").distinct().groupBy("language", digits.alias("digits")).agg(F.count(F.lit(1)).alias("n"))
+    rising = Window.partitionBy("language").orderBy("digits").rowsBetween(Window.unboundedPreceding, 0)
+    needed = counts.withColumn("reached", F.sum("n").over(rising)).groupBy(F.col("language").alias("of_language")).agg(
+        F.coalesce(F.min(F.when(F.col("reached") >= per_language, F.col("digits"))), F.max("digits")).alias("enough"),
+        F.sum("n").alias("language_reviews"))
+    lowest = drawn.join(needed, F.col("language").eqNullSafe(F.col("of_language")) & (digits <= F.col("enough"))).dropDuplicates(
+        ["language", "draw", "tie"])
+    number = F.row_number().over(Window.partitionBy("language").orderBy("draw", "tie"))
+    return lowest.withColumn("sample_no", number).where(F.col("sample_no") <= per_language).select(
+        "language", "sample_no", "language_reviews", "game_id", "review_id", "review_text", "is_positive")

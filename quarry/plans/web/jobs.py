@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.web import attribution, daily_load, products
+from quarry.plans.web import attribution, behaviour, daily_load, products
 from quarry.plans.web import sessions as web
 from quarry.session import configure
 from quarry.sources.sinks import save_table
@@ -106,6 +106,21 @@ def session_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def step_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors do right after each shopping step, and where they leave."""
+    return behaviour.step_flow(_hits(spark, data_dir))
+
+
+def web_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors, conversions and revenue at every level of month, channel and country."""
+    return behaviour.dashboard_cube(_sessions(spark, data_dir))
+
+
+def visitor_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored by recency, frequency and revenue."""
+    return behaviour.visitor_value_scores(save_table(behaviour.buyers(_sessions(spark, data_dir)), "mart", "buyers"))
+
+
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: sessions that view, cart and buy it, units and revenue."""
     return products.product_performance(*_product_tables(spark, data_dir))
