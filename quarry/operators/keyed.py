@@ -77,34 +77,34 @@ def rows_at_group_min(df: DataFrame, key: str, value: str) -> DataFrame:
     return base.join(mins, on=[key, value], how="left_semi").select(*df.columns)
 
 
+# Rows without a key match nothing, so any number of tasks may share them.
+PARTS_WITHOUT_KEY = 1000
+
+
 def hot_keys(counts: DataFrame, keys: Sequence[str], hot_share: float) -> DataFrame:
-    """Keys holding more than ``hot_share`` of all rows, flagged ``_hot``, marked for broadcast.
+    """Keys holding more than ``hot_share`` of all rows, with the ``_parts`` to split them into, marked for broadcast.
 
-    ``counts`` has a row count ``_n`` per key. Fewer than 1 / hot_share keys can
-    qualify, whatever the number of rows, which bounds the broadcast.
+    ``counts`` has a row count ``_n`` per key. A key gets a part per ``hot_share`` of all rows, so a part
+    never holds more than that share. Fewer than 1 / hot_share keys can qualify, whatever the number of
+    rows, which bounds the broadcast, and all their parts together are fewer than twice that.
     """
-    total = F.broadcast(counts.agg(F.sum("_n").alias("_total")))  # one row
-    hot = counts.join(total, F.col("_n") > F.col("_total") * F.lit(hot_share))
-    return F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
+    total = F.broadcast(counts.agg((F.sum("_n") * F.lit(hot_share)).alias("_share")))  # one row
+    hot = counts.join(total, F.col("_n") > F.col("_share"))
+    return F.broadcast(hot.select(*keys, F.ceil(F.col("_n") / F.col("_share")).cast("int").alias("_parts")))
 
 
 def salted_join(
-    rows: DataFrame,
-    per_key: DataFrame,
-    keys: Sequence[str],
-    hot: DataFrame,
-    how: str,
-    salt_by: Column | None,
-    salts: int,
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: DataFrame, how: str, salt_by: Column | None,
 ) -> DataFrame:
-    """Join on (keys, salt), where only rows of ``hot`` keys get a non-zero salt."""
-    salt = F.spark_partition_id() if salt_by is None else salt_by
-    salted = rows.join(hot, list(keys), "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(salt), F.lit(salts)).cast("int")).otherwise(F.lit(0)),
-    ).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    spread = per_key.join(hot, list(keys), "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    """Join on (keys, salt), where rows of ``hot`` keys get a salt below the key's number of parts."""
+    salt = F.xxhash64(F.spark_partition_id() if salt_by is None else salt_by)
+    no_key = F.lit(False)
+    for key in keys:
+        no_key = no_key | F.col(key).isNull()
+    parts = F.coalesce("_parts", F.when(no_key, PARTS_WITHOUT_KEY).otherwise(1))
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(salt, parts).cast("int")).drop("_parts")
+    copies = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+    spread = per_key.join(hot, list(keys), "left").withColumn("_salt", F.explode(copies)).drop("_parts")
     return salted.join(spread, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -114,29 +114,18 @@ def attach_per_key(
     keys: Sequence[str],
     how: str = "left",
     salt_by: Column | None = None,
-    salts: int = 8,
     counts: DataFrame | None = None,
     hot_share: float = 0.001,
 ) -> DataFrame:
     """Join ``per_key`` (at most one row per key) onto ``rows``, spreading hot keys over tasks.
 
-    A plain join on ``keys`` sends every row of a key to one task. When
-    ``per_key`` is an aggregate of the same key, its output is already
-    partitioned by the key, so adaptive execution cannot split a skewed
-    partition either. Rows get a salt in ``[0, salts)`` from ``salt_by``
-    (default: the input partition id, which also spreads exact copies of one
-    row) and the join runs on (keys, salt).
-
-    * With ``counts`` (rows per key as ``_n``, when the caller has them
-      anyway), only keys above ``hot_share`` of all rows are salted and repeated;
-      they are broadcast as a hot set of fewer than 1 / hot_share keys.
-    * Without, every key of ``per_key`` is repeated ``salts`` times - the
-      right choice when ``per_key`` is much smaller than ``rows`` (a
-      dimension), since counting the rows would cost another pass over them.
+    A plain join on ``keys`` sends every row of a key to one task. When ``per_key`` is an aggregate of the
+    same key, its output is already partitioned by the key, so adaptive execution cannot split a skewed
+    partition either. Here only keys above ``hot_share`` of all rows are split, the larger the more, and
+    repeated in ``per_key``. Rows are dealt to the parts by ``salt_by`` (default: the input
+    partition id, which also spreads exact copies of one row).
+
+    ``counts`` has the rows per key as ``_n``, for callers that know them already.
     """
-    if counts is not None:
-        return salted_join(rows, per_key, keys, hot_keys(counts, keys, hot_share), how, salt_by, salts)
-    salt = F.spark_partition_id() if salt_by is None else salt_by
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(salts)).cast("int"))
-    spread = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(spread, [*keys, "_salt"], how).drop("_salt")
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if counts is None else counts
+    return salted_join(rows, per_key, keys, hot_keys(counts, keys, hot_share), how, salt_by)

@@ -42,13 +42,12 @@ def fixed(
     dims: Sequence[str],
     aggs: Sequence[Column],
     salt_by: Column | None = None,
-    salts: int = 8,
     hot_share: float = 0.001,
 ) -> DataFrame:
     """``df`` with ``aggs`` computed per ``dims`` attached to each row (NULL-safe keys).
 
-    Groups with more than ``hot_share`` of all rows are spread over ``salts`` tasks
-    when attaching (see ``quarry.operators.keyed.attach_per_key``); the row
+    Groups with more than ``hot_share`` of all rows are spread over as many tasks as their
+    size needs when attaching (see ``quarry.operators.keyed.attach_per_key``); the row
     count per group comes from the same aggregate, so hot groups cost no
     extra pass.
     """
@@ -62,7 +61,7 @@ def fixed(
     keys = [f"_k_{d}" for d in dims] + [f"_null_{d}" for d in dims]
     totals = filled.groupBy(*keys).agg(*aggs, F.count(F.lit(1)).alias("_n"))
     hot = hot_keys(totals, keys, hot_share)
-    joined = salted_join(filled, totals.drop("_n"), keys, hot, "left", salt_by, salts)
+    joined = salted_join(filled, totals.drop("_n"), keys, hot, "left", salt_by)
     return joined.drop(*keys)
 
 

@@ -236,8 +236,10 @@ def fact_transactions(
     # Dimension rows are attached with salted joins: one account or customer may own a
     # large share of all transactions.
     salt = F.col("transaction_id")
-    with_account = attach_per_key(staged_txns, acc, ["account_number"], salt_by=salt)
-    with_customer = attach_per_key(with_account, cur, ["_acc_cust"], salt_by=salt)
+    per_account = staged_txns.groupBy("account_number").agg(F.count(F.lit(1)).alias("_n"))
+    per_customer = per_account.join(acc, "account_number").groupBy("_acc_cust").agg(F.sum("_n").alias("_n"))
+    with_account = attach_per_key(staged_txns, acc, ["account_number"], salt_by=salt, counts=per_account)
+    with_customer = attach_per_key(with_account, cur, ["_acc_cust"], salt_by=salt, counts=per_customer)
     return with_customer.select(
         "account_key",
         "customer_key",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.geometry import area_km2, repair
 from quarry.functions.scalars import decimal_number, map_lookup, ratio, whole_number
-from quarry.operators.keyed import attach_per_key, first_per_key
+from quarry.operators.keyed import first_per_key
 from quarry.operators.stats import linear_fit
 
 # Sheet names and the marker / label texts the workbooks use.
@@ -192,7 +192,7 @@ def reproduction_long(cells: DataFrame, names: Mapping[str, str] = DISTRICT_NAME
     columns = F.transform(marked_columns(F.col("marks"), RATE_MARK), lambda at: F.struct(
         at.alias("at"), F.try_element_at("headers", at - 2).alias("district_ua")))
     data = rows.where((row >= 2) & ~F.col("label").eqNullSafe(SUMMARY_ROW))
-    placed = attach_per_key(data, books.select("path", columns.alias("columns"), "last_row"), ["path"], "inner", salt_by=row)
+    placed = data.join(books.select("path", columns.alias("columns"), "last_row"), "path")  # a sheet is short
     values = F.transform("columns", lambda column: F.struct(
         column["district_ua"].alias("district_ua"), F.try_element_at("cells", column["at"]).alias("value")))
     return placed.where(row <= F.col("last_row") - 2).select("path", F.col("label").alias("year"), F.inline(values)).select(

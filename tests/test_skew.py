@@ -118,3 +118,11 @@ def test_hot_keys_take_the_salted_path(spark):
 
     fixed = lod.fixed(rows, ["k"], [F.sum("v").alias("total")], salt_by=F.col("v"), hot_share=0.1).collect()
     assert len(fixed) == 6000 and all(r["total"] == want[r["k"]] for r in fixed)
+
+
+def test_a_larger_hot_key_gets_more_parts(spark):
+    from quarry.operators.keyed import hot_keys
+
+    counts = spark.createDataFrame([(1, 50_000), (2, 5_000), (3, 60)] + [(k, 10) for k in range(4, 4500)], "k int, _n bigint")
+    parts = {row.k: row._parts for row in hot_keys(counts, ["k"], 0.005).collect()}
+    assert set(parts) == {1, 2} and parts[1] > 9 * parts[2] and all(n / parts[k] <= 501 for k, n in ((1, 50_000), (2, 5_000)))
