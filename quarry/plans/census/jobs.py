@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.plans.census import typed, workbook as wb
 from quarry.plans.geo.jobs import parsed_features
 from quarry.session import configure, warehouse_root
-from quarry.sources.sinks import clear_replaced, save_files_counted, save_table
+from quarry.sources.sinks import clear_replaced, publish_files, save_table
 from quarry.sources.tables import read_table
 
 
@@ -98,8 +98,8 @@ def census_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     The per-district inputs (shares, land, reproduction series) are built once
     and cached for the four writes; they hold one row per district (or per
     district and year), a small fraction of the cell table. Panels go to
-    ``<warehouse>/exports/census_dashboard/<panel>`` as Parquet, replacing
-    earlier output.
+    ``<warehouse>/exports/census_dashboard/<panel>`` as Parquet, all four
+    in one switch.
     """
     cells = _cells(spark, data_dir)
     features = _features(spark, data_dir)
@@ -114,8 +114,8 @@ def census_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     root = f"{warehouse_root(spark)}/exports/census_dashboard"
     try:
-        counts = [(panel, save_files_counted(df, f"{root}/{panel}")) for panel, df in panels.items()]
+        counts = publish_files(panels, root)
     finally:
         land.unpersist()
         shares.unpersist()
-    return spark.createDataFrame(counts, "panel string, rows bigint")
+    return spark.createDataFrame(list(counts.items()), "panel string, rows bigint")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -184,6 +184,25 @@ def save_files_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return int(observed.get["rows"])
 
 
+def publish_files(tables: Mapping[str, DataFrame], path: str) -> dict[str, int]:
+    """Write several tables as Parquet folders under ``path`` and show them all at once; returns their row counts.
+
+    They are written beside ``path`` first. If that stops halfway, the folder keeps all its earlier tables. What
+    ``path`` held before stays beside it under its name and ``__before_``.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    run = uuid.uuid4().hex
+    counts = {name: save_files_counted(df, f"{path}__new_{run}/{name}") for name, df in tables.items()}
+    fs, live = _fs(spark, path)
+    new, before = (_fs(spark, f"{path}__{part}_{run}")[1] for part in ("new", "before"))
+    had_tables = fs.exists(live) and fs.rename(live, before)
+    if not fs.rename(new, live):
+        if had_tables:
+            fs.rename(before, live)
+        raise RuntimeError(f"could not publish {path}")
+    return counts
+
+
 def save_files(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as files under ``path`` (replacing them) and read them back."""
     df.write.mode("overwrite").format(fmt).save(path)

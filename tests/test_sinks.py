@@ -6,6 +6,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans.orders import jobs as orders
 from quarry.sources import sinks
@@ -88,3 +89,13 @@ def test_jobs_that_write_the_same_tables_run_together(spark):
                 for job in (orders.order_tables_load, orders.user_order_summary_loaded) * 2]
         counts = [run.result() for run in runs]
     assert counts[0] == counts[2] == 3 and counts[1] == counts[3] > 0
+
+
+def test_a_stop_between_two_tables_keeps_all_earlier_ones(spark, tmp_path):
+    path, bad = str(tmp_path / "panels"), spark.range(3).select(F.raise_error(F.lit("stopped")).alias("id"))
+    assert sinks.publish_files({"a": spark.range(2), "b": spark.range(3)}, path) == {"a": 2, "b": 3}
+    with pytest.raises(Exception, match="stopped"):
+        sinks.publish_files({"a": spark.range(9), "b": bad}, path)
+    assert [spark.read.parquet(f"{path}/{name}").count() for name in "ab"] == [2, 3]
+    sinks.publish_files({"a": spark.range(4), "b": spark.range(5)}, path)
+    assert [spark.read.parquet(f"{path}/{name}").count() for name in "ab"] == [4, 5]
