@@ -43,18 +43,21 @@ def test_toxic_words_in_unseen_texts(spark):
 
 def test_threats_of_ordinary_words():
     """Made-up threats whose every word also occurs in the ordinary texts, where they never stand together."""
-    rng = random.Random(43)
     threats = ["we know where you live and will come at night", "you will never sleep again we watch your door",
                "soon we will find you and your house"]
     common = sorted(set(" ".join(threats).split()) | set("the a road light tree paper green table water small river walk read letter".split()))
 
-    def text(toxic: bool) -> str:
+    def text(rng: random.Random, toxic: bool) -> str:
         words = rng.choices(common, k=rng.randint(30, 150))
         words[10:10] = [rng.choice(threats)] if toxic else []
         return " ".join(words)
 
-    toxic, ordinary = [text(True) for _ in range(300)], [text(False) for _ in range(600)]
-    model = toxicity.train(toxic, ordinary)
-    assert np.mean([model.score(text(True)) >= 0.5 for _ in range(200)]) > 0.75
-    assert np.mean([model.score(text(False)) >= 0.5 for _ in range(200)]) < 0.05
+    caught, alarms = [], []
+    for seed in (43, 1, 2, 3, 4, 5):  # one small sample says little
+        rng = random.Random(seed)
+        toxic, ordinary = [text(rng, True) for _ in range(300)], [text(rng, False) for _ in range(600)]
+        model = toxicity.train(toxic, ordinary)
+        caught += [model.score(text(rng, True)) >= 0.5 for _ in range(200)]
+        alarms += [model.score(text(rng, False)) >= 0.5 for _ in range(200)]
+    assert np.mean(caught) > 0.75 and np.mean(alarms) < 0.05
     assert toxicity.train(toxic[::-1], ordinary[::-1]) == model
