@@ -90,7 +90,8 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and revenue per channel by first touch, last touch and equal shares."""
-    return attribution.channel_attribution(_sessions(spark, data_dir))
+    touches = _sessions(spark, data_dir).select("visitor_id", "session_id", "started_at", "channel", "converted", "revenue")
+    return attribution.channel_attribution(save_table(touches, "staging", "channel_touches"))
 
 
 def session_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:

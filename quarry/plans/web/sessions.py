@@ -17,14 +17,17 @@ from quarry.operators import lod
 
 # Shopping steps of the funnel, in order.
 FUNNEL_STEPS = ["product_view", "add_to_cart", "checkout", "purchase"]
+HITS_PER_TASK = 500_000
 
 
 def unique_hits(hits: DataFrame) -> DataFrame:
     """Hits with repeated deliveries removed (same session_id and hit_number).
 
-    Dealt by session, so that building sessions from them needs no second shuffle.
+    Dealt by session, so that building sessions from them needs no second shuffle. The number of
+    parts follows the number of hits, so a task sorts about ``HITS_PER_TASK`` of them however many there are.
     """
-    return hits.repartition("session_id").dropDuplicates(["session_id", "hit_number"])
+    parts = hits.count() // HITS_PER_TASK + 1
+    return hits.repartition(parts, "session_id").dropDuplicates(["session_id", "hit_number"])
 
 
 def sessionize(hits: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:

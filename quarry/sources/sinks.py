@@ -11,6 +11,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -66,12 +67,21 @@ def save_table(
     return spark.table(f"`{layer}`.`{version}`")
 
 
+_switching = Lock()
+
+
 def _switch(spark: SparkSession, layer: str, name: str, version: str) -> None:
-    """Point the view ``layer.name`` at another table; a plain table of that name gives way."""
+    """Point the view ``layer.name`` at another table; a plain table of that name gives way.
+
+    An existing view is altered: replacing one drops it first, and other jobs would miss it for a moment.
+    """
     full_name = f"`{layer}`.`{name}`"
-    if spark.catalog.tableExists(full_name) and spark.catalog.getTable(full_name).tableType != "VIEW":
-        spark.sql(f"DROP TABLE IF EXISTS {full_name}")
-    spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS SELECT * FROM `{layer}`.`{version}`")
+    with _switching:
+        exists = spark.catalog.tableExists(full_name)
+        if exists and spark.catalog.getTable(full_name).tableType != "VIEW":
+            spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+            exists = False
+        spark.sql(f"{'ALTER' if exists else 'CREATE OR REPLACE'} VIEW {full_name} AS SELECT * FROM `{layer}`.`{version}`")
 
 
 # Versions that this process wrote, with their folders, and how many readers hold a version.

@@ -12,6 +12,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.keyed import first_per_key
 from quarry.plans.web import sessions as web
@@ -126,3 +127,12 @@ def test_a_larger_hot_key_gets_more_parts(spark):
     counts = spark.createDataFrame([(1, 50_000), (2, 5_000), (3, 60)] + [(k, 10) for k in range(4, 4500)], "k int, _n bigint")
     parts = {row.k: row._parts for row in hot_keys(counts, ["k"], 0.005).collect()}
     assert set(parts) == {1, 2} and parts[1] > 9 * parts[2] and all(n / parts[k] <= 501 for k, n in ((1, 50_000), (2, 5_000)))
+
+
+@pytest.mark.parametrize("n_sessions", [3000, 9000])
+def test_tasks_that_build_sessions_stay_small_as_hits_grow(spark, monkeypatch, n_sessions):
+    monkeypatch.setattr(web, "HITS_PER_TASK", 1000, raising=False)
+    hits = spark.createDataFrame(_hits(n_sessions), "session_id string, visitor_id bigint, hit_number int, hit_ts timestamp, "
+                                 "received_at timestamp, action string, channel string, country string, revenue decimal(18,2)")
+    in_task = [row["count"] for row in web.unique_hits(hits).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 3 * n_sessions and max(in_task) < 1500
