@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -37,12 +38,33 @@ def written(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    _delete_on_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _delete_on_exit(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
+@contextmanager
+def written_in_buckets(df: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Like ``written``, with the rows in buckets by ``key``, so that grouping and joining by it move none of them.
+
+    Spark keeps buckets for named tables only; the name is dropped at the end of the ``with`` block.
+    """
+    spark = df.sparkSession
+    name = f"corpus_{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{name}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.option("path", path).option("compression", "zstd").bucketBy(buckets, key).saveAsTable(name, format="parquet")
+    _delete_on_exit(spark, path)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def in_slices(batches: Batches, rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Short slices of Arrow batches, so that few texts are Python objects at a time."""
     for batch in batches:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
-import numpy as np
-
 from quarry.llm import quality
 from tests.llm.texts import SCHEMA, prose
 
@@ -30,16 +29,56 @@ def test_statistics():
 
 
 def test_probabilities_add_up(spark):
-    """After any context, seen or not, the symbols' probabilities sum to one."""
+    """After any word, seen or not, the chances of all known words and of one unknown word sum to one."""
     rng = random.Random(32)
-    model = quality.train(spark.createDataFrame([(i, prose(rng, 200), "en", "a", 0) for i in range(30)], SCHEMA))
-    contexts = np.concatenate([np.unique(model.hashes >> 6)[:200], np.arange(0, 1 << 18, 4099)]).astype(np.uint32)
-    for context in contexts:
-        grams = context << np.uint32(6) | np.arange(64, dtype=np.uint32)
-        at = np.minimum(np.searchsorted(model.hashes, grams), len(model.hashes) - 1)
-        backed_off = model.context[context] + model.shorter[grams & np.uint32(len(model.shorter) - 1)]
-        chances = np.exp2(np.where(model.hashes[at] == grams, model.seen[at], backed_off).astype(float))
-        assert abs(chances.sum() - 1) < 1e-3
+    table = spark.createDataFrame([(i, prose(rng, 60), "en", "a", 0) for i in range(12)], SCHEMA)
+    words = sorted({word for row in table.collect() for word in row.text.split()}) + ["unknown!"]
+    contexts = rng.sample(words, 20) + ["unseen!"]
+    asked = [(i, " ".join(pair), "en", "a", 0) for i, pair in enumerate((v, w) for v in contexts for w in words)]
+    asked += [(-1 - i, v, "en", "a", 0) for i, v in enumerate(contexts)]
+    bits = {r.doc_id: r.surprise * r.n_words for r in quality.quality(spark.createDataFrame(asked, SCHEMA), quality.train(table)).collect()}
+    for i in range(len(contexts)):
+        chances = [2 ** (bits[-1 - i] - bits[i * len(words) + k]) for k in range(len(words))]
+        assert abs(sum(chances) - 1) < 1e-6, contexts[i]
+
+
+def plain_surprises(texts):
+    """Modified Kneser-Ney over word pairs, with each text's counts taken out while it is scored."""
+    def cuts(counts):
+        n = Counter(counts)
+        base = n[1] / max(n[1] + 2 * n[2], 1)
+        cut = [k - (k + 1) * base * n[k + 1] / max(n[k], 1) for k in (1, 2, 3)]
+        return lambda k: min(max(cut[min(k, 3) - 1], 0.1), min(k, 3) - 0.1) if k else 0
+
+    pairs = [[*zip(["", *text.split()], text.split())] for text in texts]
+    every = Counter(pair for own in pairs for pair in own)
+    words = {w for _, w in every}
+    cut, lower_cut = cuts(every.values()), cuts(Counter(w for _, w in every).values())
+    for own in pairs:
+        left = +(every - Counter(own))
+        before = Counter(w for _, w in left)
+        total, bits = sum(before.values()), 0
+        spare = sum(map(lower_cut, before.values())) / (len(words) + 1)
+        for v, w in own:
+            chance = (before[w] - lower_cut(before[w]) + spare) / total
+            after = [n for (first, _), n in left.items() if first == v]
+            if after:
+                chance = (left[v, w] - cut(left[v, w]) + sum(map(cut, after)) * chance) / sum(after)
+            bits -= math.log2(chance)
+        yield bits / max(len(own), 1)
+
+
+def test_surprise_by_hand(spark, monkeypatch):
+    """Over several blocks and parts, with repeated texts and a text without words."""
+    monkeypatch.setattr(quality, "BLOCK_WORDS", 150)
+    monkeypatch.setattr(quality, "PART_WORDS", 400)
+    rng = random.Random(34)
+    texts = [" ".join(rng.choices("the a of cat dog Über 漢字 字漢 runs sleeps x y z".split() + prose(rng, 8).split(), k=40)) for _ in range(40)]
+    texts += [texts[0], texts[0], ""]
+    table = spark.createDataFrame([(i, text, "en", "a", 0) for i, text in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.surprise for r in quality.quality(table, quality.train(table)).collect()}
+    for i, bits in enumerate(plain_surprises(texts)):
+        assert abs(found[i] - bits) < 1e-6, i
 
 
 def test_gibberish_and_monotony_are_rejected(spark):
