session_daily_load: deal hits out by load step once, not scan all dates in each

Symptom: loading many arrival dates scanned the whole hits table twice in every step, so the work grew with the number of steps times the size of the table.
Evidence: over 0.04 GB, six steps and a replay read 69.9 million rows for 2.1 million hits; the filter on the arrival date could skip no files.
Fix: load_by_date writes the hits once in one part per step, each step reads its own part, and the parts are deleted after the load.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1141 -> 959 s, shuffle 5.99 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 3.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 271 -> 201 MB; at 6 GB of input CPU 4800 -> 3977 s, shuffle 38.14 -> 31.22 GB, spill 0.00 -> 0.00 GB, read 41.22 -> 18.64 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 621 -> 671 MB; with hot keys, at 1 GB of input CPU 1216 -> 940 s, shuffle 5.98 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 3.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 271 -> 201 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.plans.web.sessions import web_sessions
-from quarry.sources.manifest import publish, read_folders, read_manifest, write_folder
+from quarry.sources.manifest import dealt_out, publish, read_folders, read_manifest, write_folder
 from quarry.sources.tables import SCHEMAS
 
 SESSION = ("session_id string, visitor_id bigint, started_at timestamp, ended_at timestamp, hits bigint, channel string, "
@@ -84,11 +84,14 @@ def load_by_date(hits: DataFrame, layer: str, name: str, days_at_once: int = 1)
     """Apply all hits in order of their arrival dates, ``days_at_once`` dates in a step, and report per date.
 
     ``sessions_total`` is the number of sessions after each date. To catch up on many dates, take several at once.
+    The hits are dealt out by step first, so that a step reads its own hits and not those of all dates.
     """
     date = F.to_date("received_at")
     dates: list[dt.date] = sorted(row[0] for row in hits.select(date).distinct().collect())
-    for start in range(0, len(dates), days_at_once):
-        part = dates[start:start + days_at_once]
-        apply_hits(hits.where(date.between(F.lit(part[0]), F.lit(part[-1]))), layer, name)
+    starts = dates[::days_at_once]
+    step = F.size(F.filter(F.lit(starts), lambda start: start <= date))
+    with dealt_out(hits.withColumn("load_step", step), layer, name, "load_step") as dealt:
+        for number in range(1, len(starts) + 1):
+            apply_hits(dealt.where(F.col("load_step") == number).select(*hits.columns), layer, name)
     running = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)  # one row per date
     return stored(hits.sparkSession, layer, name, "report").withColumn("sessions_total", F.sum("sessions_opened").over(running))

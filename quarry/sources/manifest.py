@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import warehouse_root
-from quarry.sources.sinks import _point_to, current_version
+from quarry.sources.sinks import _fs, _point_to, current_version
 
 
 def read_manifest(spark: SparkSession, layer: str, name: str) -> dict:
@@ -34,6 +36,21 @@ def write_folder(df: DataFrame, layer: str, name: str, partition_by: str | None
     return folder
 
 
+@contextmanager
+def dealt_out(df: DataFrame, layer: str, name: str, by: str) -> Iterator[DataFrame]:
+    """``df`` read back from a new folder of the store, where a filter on ``by`` reads only the rows it keeps.
+
+    The folder goes when the ``with`` block ends.
+    """
+    spark = df.sparkSession
+    path = folder_path(spark, layer, name, write_folder(df, layer, name, by))
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs, folder = _fs(spark, path)
+        fs.delete(folder, True)
+
+
 def read_folders(spark: SparkSession, layer: str, name: str, folders: list[str], schema: str) -> DataFrame:
     paths = [folder_path(spark, layer, name, folder) for folder in folders]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import functions as F
 
 from quarry.plans.bank.history import apply_loads, read_history
 from quarry.plans.bank.warehouse import dim_customer_scd2
+from quarry.plans.web import daily_load
 from quarry.plans.web.daily_load import apply_hits, sessions_now
 from quarry.plans.web.sessions import web_sessions
 from quarry.sources import sinks
@@ -76,3 +78,16 @@ def test_unchanged_inputs_build_nothing(spark):
     assert sinks.save_if_changed(spark, "staging", name, "x", lambda: table(rows)) == (True, 3)
     assert sinks.save_if_changed(spark, "staging", name, "x", lambda: table([])) == (False, 3)
     assert sinks.save_if_changed(spark, "staging", name, "y", lambda: table(rows[:1])) == (True, 1)
+
+
+def test_each_step_of_a_load_reads_only_its_own_hits(spark, monkeypatch):
+    hits, name, plans = read_table(spark, data_dir("odd"), "web_hits"), new_name(), []
+
+    def apply_and_note(part, *store):
+        plans.append(part._jdf.queryExecution().executedPlan().toString())
+        return apply_hits(part, *store)
+
+    monkeypatch.setattr(daily_load, "apply_hits", apply_and_note)
+    daily_load.load_by_date(hits, "staging", name, days_at_once=60)
+    assert len(plans) > 1 and all(re.search(rf"PartitionFilters: \[[^]]*load_step#\d+ = {i}\)", plan) for i, plan in enumerate(plans, 1))
+    assert spark_rows(sessions_now(spark, "staging", name)) == spark_rows(web_sessions(hits))
