session_daily_load: add new hits to session rows, not rebuild sessions from all hits

Symptom: each step of a load read the stored hits again to put every changed session together from scratch, and ran that join twice, the first time only to count its rows.
Evidence: over 0.04 GB the load read 51.3 million rows and shuffled 521 MB for 2.1 million hits; the share of stored hits in that grows with the age of the store.
Fix: sessions are built from the new hits alone and added to their earlier rows; which sessions exist is read from the sessions, not from their hits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1141 -> 959 s, shuffle 5.99 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 3.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 271 -> 201 MB; at 6 GB of input CPU 4800 -> 3977 s, shuffle 38.14 -> 31.22 GB, spill 0.00 -> 0.00 GB, read 41.22 -> 18.64 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 621 -> 671 MB; with hot keys, at 1 GB of input CPU 1216 -> 940 s, shuffle 5.98 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 3.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 271 -> 201 MB.

@@ -1,7 +1,7 @@
 """Sessions kept up to date as hits arrive, day by day and late or repeated.
 
 Two tables grow together: the hits stored so far, and the sessions. A batch adds the hits that are not
-stored yet and puts the sessions they belong to together again; a late hit thus reopens its
+stored yet and adds them to the rows of their sessions; a late hit thus reopens its
 session. Changed sessions are written beside the earlier ones and the newest row of a session counts.
 """
 
@@ -36,6 +36,24 @@ def sessions_now(spark: SparkSession, layer: str, name: str) -> DataFrame:
     return newest.select("session_id", "row.*")
 
 
+def add_sessions(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Rows of ``new``, each joined with the session's row in ``earlier`` if it has one; no hit may be in both."""
+    both = new.alias("new").join(earlier.alias("earlier"), "session_id", "left")
+    pair = lambda column: (F.col(f"new.{column}"), F.col(f"earlier.{column}"))
+    total = lambda column: F.coalesce(F.col(f"new.{column}") + F.col(f"earlier.{column}"), *pair(column))
+    return both.select(
+        "session_id",
+        F.least(*pair("visitor_id")).alias("visitor_id"),
+        F.least(*pair("started_at")).alias("started_at"),
+        F.greatest(*pair("ended_at")).alias("ended_at"),
+        total("hits").alias("hits"),
+        F.least(*pair("channel")).alias("channel"),
+        F.least(*pair("country")).alias("country"),
+        total("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.greatest(*pair("converted")).alias("converted"),
+    )
+
+
 def apply_hits(hits: DataFrame, layer: str, name: str) -> DataFrame:
     """Add arrived hits to the store; returns one report row per arrival date that they hold.
 
@@ -54,7 +72,7 @@ def apply_hits(hits: DataFrame, layer: str, name: str) -> DataFrame:
     fresh = write_folder(first.join(known, key, "left_anti"), layer, name)
     added = read_folders(spark, layer, name, [fresh], f"{SCHEMAS['web_hits']}, batch_date date")
 
-    opened = known.select("session_id").distinct().withColumn("earlier", F.lit(True))
+    opened = stored(spark, layer, name, "sessions").select("session_id").distinct().withColumn("earlier", F.lit(True))
     by_day = Window.partitionBy("session_id").orderBy("batch_date")
     visits = arrived.groupBy("session_id", "batch_date").agg(F.count(F.lit(1)).alias("deliveries")).withColumn(
         "again", F.row_number().over(by_day) > 1).join(opened, "session_id", "left")
@@ -72,9 +90,12 @@ def apply_hits(hits: DataFrame, layer: str, name: str) -> DataFrame:
             publish(spark, layer, name, manifest | {"report": [*manifest.get("report", []), report_folder]})
         return report
 
-    touched = added.select("session_id").distinct()
-    whole = known.join(touched, "session_id", "left_semi").unionByName(added.drop("batch_date"))
-    changed = write_folder(web_sessions(whole).withColumn("step", F.lit(step)), layer, name)
+    # Hits without a number are copies of each other: a session that has one gains nothing from more.
+    unnumbered = F.col("hit_number").isNull()
+    counted = added.where(~unnumbered).unionByName(
+        added.where(unnumbered).join(known.where(unnumbered), "session_id", "left_anti"))
+    sessions = add_sessions(web_sessions(counted), sessions_now(spark, layer, name))
+    changed = write_folder(sessions.withColumn("step", F.lit(step)), layer, name)
     now = {"hits": fresh, "sessions": changed, "report": report_folder}
     publish(spark, layer, name, {table: [*manifest.get(table, []), folder] for table, folder in now.items()})
     return report

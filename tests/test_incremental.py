@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from quarry.plans.bank.history import apply_loads, read_history
 from quarry.plans.bank.warehouse import dim_customer_scd2
 from quarry.plans.web import daily_load
-from quarry.plans.web.daily_load import apply_hits, sessions_now
+from quarry.plans.web.daily_load import apply_hits, sessions_now, stored
 from quarry.plans.web.sessions import web_sessions
 from quarry.sources import sinks
 from quarry.sources.manifest import read_manifest
-from quarry.sources.tables import read_table
+from quarry.sources.tables import SCHEMAS, read_table
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
 
@@ -91,3 +93,32 @@ def test_each_step_of_a_load_reads_only_its_own_hits(spark, monkeypatch):
     daily_load.load_by_date(hits, "staging", name, days_at_once=60)
     assert len(plans) > 1 and all(re.search(rf"PartitionFilters: \[[^]]*load_step#\d+ = {i}\)", plan) for i, plan in enumerate(plans, 1))
     assert spark_rows(sessions_now(spark, "staging", name)) == spark_rows(web_sessions(hits))
+
+
+def test_late_hits_add_to_the_rows_of_their_sessions(spark, monkeypatch):
+    def batch(*rows):
+        """Hits made up for the test: (session, number, hour of the hit, day of arrival, action, channel, revenue)."""
+        return spark.createDataFrame([
+            (session, 7, number, dt.datetime(2025, 1, 1, hour), dt.datetime(2025, 1, day, 12), action, channel, None, revenue and Decimal(revenue))
+            for session, number, hour, day, action, channel, revenue in rows], SCHEMAS["web_hits"])
+
+    name, built_from = new_name(), []
+    monkeypatch.setattr(daily_load, "web_sessions", lambda hits: built_from.append(hits.count()) or web_sessions(hits))
+    batches = [
+        batch(("a", 2, 5, 1, "page_view", "Mail", None), ("a", 3, 6, 1, "purchase", None, "9.50"), ("b", 1, 5, 1, None, None, None),
+              ("c", None, 5, 1, "page_view", None, "1"), ("c", None, 5, 1, "page_view", None, "1"), (None, 1, 5, 1, "page_view", None, "1")),
+        batch(("a", 1, 4, 2, "page_view", "Ads", "-2.25"), ("a", 3, 6, 2, "purchase", None, "9.50"), ("b", 1, 5, 2, None, None, None),
+              ("c", None, 5, 2, "page_view", None, "1"), ("c", 1, 7, 2, "purchase", None, "3"), (None, 1, 5, 2, "page_view", None, "1")),
+        batch(("a", 4, 9, 3, "page_view", None, None), ("c", None, 5, 3, "page_view", None, "1"), ("d", 1, 8, 3, "purchase", "Ads", None)),
+    ]
+    reports = [spark_rows(apply_hits(hits, "staging", name).select(
+        "deliveries", "new_hits", "sessions_opened", "sessions_reopened", F.col("revenue_added").cast("double"))) for hits in batches]
+    # Hits without a number or a session are stored at each arrival, but count once in their session.
+    assert [tuple(rows[0]) for rows in reports] == [(6, 5, 4, 0, 11.5), (6, 4, 1, 3, 2.75), (3, 3, 1, 2, 1.0)]
+    assert built_from == [5, 3, 2]  # stored hits are not read again
+    assert stored(spark, "staging", name, "sessions").where("session_id = 'b'").count() == 1
+    found = sessions_now(spark, "staging", name).select(
+        "session_id", F.hour("started_at"), F.hour("ended_at"), "hits", "channel", F.col("revenue").cast("double"), "converted")
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("a", 4, 9, 4, "Ads", 7.25, True), ("b", 5, 5, 1, None, None, None), ("c", 5, 7, 2, None, 4.0, True),
+        ("d", 8, 8, 1, "Ads", None, True), (None, 5, 5, 1, None, 1.0, False)]
