@@ -16,7 +16,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import let, match_spans
+from quarry.llm.common import SPANS, let, match_spans
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -149,22 +149,42 @@ def least_keywords(keywords: list[str]) -> list[str]:
     return chosen
 
 
-RULE = "array<struct<label:string,keywords:array<string>,pattern:string,priority:int>>"
+def by_keywords() -> list[dict]:
+    """The rules by one keyword of ``least_keywords``, and below it by the other keywords that they need."""
+    least = least_keywords([keywords for _, keywords, *_ in rules()])
+    groups: dict[str, dict[str, list[dict]]] = {word: {} for word in least}
+    for label, keywords, pattern, priority in rules():
+        words = keywords.split()
+        shared = next(word for word in least if word in words)
+        others = " ".join(word for word in words if word != shared)
+        rule = {"label": label, "pattern": f"(?i){wrapped(pattern)}", "priority": priority}
+        groups[shared].setdefault(others, []).append(rule)
+    return [
+        {"keyword": word, "kinds": [{"others": others.split(), "rules": found} for others, found in kinds.items()]}
+        for word, kinds in groups.items()
+    ]
+
+
+RULES_BY_KEYWORDS = ("array<struct<keyword:string,kinds:array<struct<others:array<string>,"
+                     "rules:array<struct<label:string,pattern:string,priority:int>>>>>>")
+
+
+def contains_all(lowered: Column, words: Column) -> Column:
+    return F.forall(words, lambda word: F.contains(lowered, word))
 
 
 def detections(text: Column) -> Column:
     """Licences in a text: array<struct<start, end, label, priority>>, contained places suppressed."""
-    constant = lambda value, kind: F.from_json(F.lit(json.dumps(value)), kind)
-    table = constant([
-        {"label": label, "keywords": keywords.split(), "pattern": f"(?i){wrapped(pattern)}", "priority": priority}
-        for label, keywords, pattern, priority in rules()
-    ], RULE)
-    known = constant(sorted({word for _, keywords, *_ in rules() for word in keywords.split()}), "array<string>")
-    least = constant(least_keywords([keywords for _, keywords, *_ in rules()]), "array<string>")
-
-    def places(present: Column) -> Column:
-        tried = F.filter(table, lambda rule: F.forall(rule["keywords"], lambda word: F.array_contains(present, word)))
-        return F.flatten(F.transform(tried, lambda rule: F.transform(match_spans(text, rule["pattern"]), lambda s: F.struct(
+    table = F.from_json(F.lit(json.dumps(by_keywords())), RULES_BY_KEYWORDS)
+
+    def tried(lowered: Column) -> Column:
+        """Rules whose keywords the text has; most texts lack the keyword that a group of rules shares."""
+        groups = F.filter(table, lambda group: F.contains(lowered, group["keyword"]))
+        kinds = F.filter(F.flatten(groups["kinds"]), lambda kind: contains_all(lowered, kind["others"]))
+        return F.flatten(kinds["rules"])
+
+    def places(found: Column) -> Column:
+        return F.flatten(F.transform(found, lambda rule: F.transform(match_spans(text, rule["pattern"]), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), rule["label"].alias("label"), rule["priority"].alias("priority")))))
 
     def outermost(found: Column) -> Column:
@@ -173,9 +193,7 @@ def detections(text: Column) -> Column:
             (size(a) > size(b)) | (a["priority"] > b["priority"]))
         return F.array_sort(F.array_distinct(F.filter(found, lambda s: ~F.exists(found, lambda other: covers(other, s)))))
 
-    present = let(F.lower(text), lambda lowered: F.when(
-        F.exists(least, lambda word: F.contains(lowered, word)), F.filter(known, lambda word: F.contains(lowered, word))))
-    return let(let(F.coalesce(present, F.array().cast("array<string>")), places), outermost)
+    return let(places(let(F.lower(text), tried)), outermost)
 
 
 def licence_mentions(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,9 +210,11 @@ def licence_mentions(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     word_count = lambda part: F.regexp_count(part, F.lit(f"{WORD}++")).cast("bigint")
     phrases = "|".join(phrase.replace(" ", GAP) for phrase in BASE_PHRASES)
     phrase = rf"(?i)(?<!{WORD})(?:{phrases})(?!{WORD})"
+    phrase_words = F.lit([phrase.split() for phrase in BASE_PHRASES])
+    may_have_phrase = let(F.lower(text), lambda lowered: F.exists(phrase_words, lambda words: contains_all(lowered, words)))
+    base = F.when(may_have_phrase, match_spans(text, phrase)).otherwise(F.array().cast(SPANS))
     rows = docs.select(
-        F.col(id_col), text.alias("text"), word_count(text).alias("n_words"),
-        match_spans(text, phrase).alias("base"), detections(text).alias("detections"),
+        F.col(id_col), text.alias("text"), word_count(text).alias("n_words"), base.alias("base"), detections(text).alias("detections"),
     )
     position = lambda span: word_count(F.substring("text", F.lit(1), span["start"].cast("int")))
     label = F.create_map(*[F.lit(x) for pair in BASE_PHRASES.items() for x in pair])

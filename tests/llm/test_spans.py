@@ -160,6 +160,22 @@ def test_every_licence_rule_finds_a_text_with_nothing_else(spark):
     assert len(rows) == len(cases) and not missed
 
 
+def test_licence_rules_keep_their_keywords_below_a_shared_one():
+    groups = licences.by_keywords()
+    found = [(rule["label"], rule["priority"], sorted([group["keyword"], *kind["others"]]))
+             for group in groups for kind in group["kinds"] for rule in kind["rules"]]
+    assert sorted(found) == sorted((label, priority, sorted(keywords.split())) for label, keywords, _, priority in licences.rules())
+    # A text with none of the shared keywords is searched for no other.
+    assert len(groups) < len({word for _, keywords, *_ in licences.rules() for word in keywords.split()}) / 2
+
+
+def test_licence_phrases_in_any_case_and_with_any_gap(spark):
+    texts = ["", "Cc -- bY", "cc\nthe by", "accept it by law", "MIT\tLICENSE, GNU general_public*license", "licence by mit"]
+    rows = licences.licence_mentions(table(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_base, r.first_word, r.base_labels) for r in rows] == [
+        (0, None, ""), (1, 0, "cc-by"), (0, None, ""), (0, None, ""), (2, 0, "gpl,mit"), (0, None, "")]
+
+
 def test_wrapped_licence_texts_and_short_names(spark):
     cases = [
         ("gpl-3.0", "either version 3 of the License, or\n(at your option) any later version."),
