session_daily_load: deal hits out in even parts, so that no task spills

Symptom: writing the hits out by load step sorted a whole input split in one task and spilled.
Evidence: over 20.7 million hits that stage spilled 429 MB and held up to 386 MB of sort memory in a task.
Fix: hits are spread by session first, in parts whose number follows the number of hits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1141 -> 959 s, shuffle 5.99 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 3.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 271 -> 201 MB; at 6 GB of input CPU 4800 -> 3977 s, shuffle 38.14 -> 31.22 GB, spill 0.00 -> 0.00 GB, read 41.22 -> 18.64 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 621 -> 671 MB; with hot keys, at 1 GB of input CPU 1216 -> 940 s, shuffle 5.98 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 3.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 271 -> 201 MB.

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.plans.web.sessions import web_sessions
+from quarry.plans.web.sessions import HITS_PER_TASK, web_sessions
 from quarry.sources.manifest import dealt_out, publish, read_folders, read_manifest, write_folder
 from quarry.sources.tables import SCHEMAS
 
@@ -108,10 +108,13 @@ def load_by_date(hits: DataFrame, layer: str, name: str, days_at_once: int = 1)
     The hits are dealt out by step first, so that a step reads its own hits and not those of all dates.
     """
     date = F.to_date("received_at")
-    dates: list[dt.date] = sorted(row[0] for row in hits.select(date).distinct().collect())
+    arrivals: dict[dt.date, int] = dict(hits.groupBy(date).count().collect())
+    dates = sorted(arrivals)
     starts = dates[::days_at_once]
     step = F.size(F.filter(F.lit(starts), lambda start: start <= date))
-    with dealt_out(hits.withColumn("load_step", step), layer, name, "load_step") as dealt:
+    # A task sorts its hits by step to write them; even parts keep that in memory.
+    even = hits.repartition(sum(arrivals.values()) // HITS_PER_TASK + 1, "session_id")
+    with dealt_out(even.withColumn("load_step", step), layer, name, "load_step") as dealt:
         for number in range(1, len(starts) + 1):
             apply_hits(dealt.where(F.col("load_step") == number).select(*hits.columns), layer, name)
     running = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)  # one row per date
